@@ -15,11 +15,8 @@ def _data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", shuffle_partitions=4)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        work = tempfile.mkdtemp(prefix="brewlytics-tests-")
-        session.conf.set("spark.checkpoint.dir", work)
-        session.sparkContext.setCheckpointDir(work)
+    work = tempfile.mkdtemp(prefix="brewlytics-tests-")
+    session = build_session("local[4]", shuffle_partitions=4, extra={"spark.checkpoint.dir": work})
     yield session
     session.stop()
 

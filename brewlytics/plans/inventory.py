@@ -42,12 +42,13 @@ def stock_gauges(spark: SparkSession, source: str) -> DataFrame:
 
 
 # Usage is N / b with N = 100 * b - A (b = bottles); rounded half away from zero.
-_USAGE = """
+def _usage_sql(table: str) -> str:
+    return f"""
     cents AS (
         SELECT *, CAST(round(available_quantity * 100) AS HUGEINT) AS a_c,
                CAST(round(bottle_capacity * 100) AS HUGEINT) AS c_c,
                CAST(coalesce(bottles_count, 0) AS HUGEINT) AS b
-        FROM ingredients),
+        FROM {table}),
     u AS (
         SELECT *, 100 * b - a_c AS n,
                CASE WHEN b > 0 THEN
@@ -56,6 +57,9 @@ _USAGE = """
                ELSE 0 END AS pct
         FROM cents)"""
 
+
+_USAGE = _usage_sql("ingredients")
+
 INVENTORY_STATUS_SQL = f"""
 WITH {_USAGE}
 SELECT id, name, available_quantity, bottles_count, CAST(pct AS BIGINT) AS percentage,
@@ -79,8 +83,9 @@ FROM low
 """
 
 # remaining = 100 * A / (b * C); in hundredths of a percent, 10000 * A / (b * C).
-_REMAINING = f"""
-    {_USAGE},
+def _remaining_sql(table: str) -> str:
+    return f"""
+    {_usage_sql(table)},
     r AS (
         SELECT *, b * c_c AS d,
                CASE WHEN b * c_c <> 0 THEN
@@ -93,6 +98,9 @@ _REMAINING = f"""
                     WHEN b * c_c < 0 THEN 10 * a_c >= 3 * b * c_c END AS le30
         FROM u)"""
 
+
+_REMAINING = _remaining_sql("ingredients")
+
 LOW_STOCK_BY_CAPACITY_SQL = f"""
 WITH {_REMAINING}
 SELECT id, name, available_quantity, min_threshold, CAST(coalesce(rem_h, 0) / 100.0 AS DECIMAL(20,2)) AS percentage
@@ -120,14 +128,16 @@ SELECT id,
 FROM r
 """
 
-LOW_STOCK_WARNINGS_SQL = f"""
-WITH {_REMAINING},
+def _warnings_sql(table: str) -> str:
+    return f"""{_remaining_sql(table)},
     t AS (SELECT *, CASE WHEN rem_h >= 0 THEN (rem_h + 5) // 10 ELSE -((5 - rem_h) // 10) END AS tenths FROM r)
-SELECT id, name || ' (' ||
+    SELECT id, name || ' (' ||
        CASE WHEN tenths IS NULL THEN '0'
             WHEN tenths % 10 = 0 THEN CAST(tenths // 10 AS VARCHAR)
             ELSE (CASE WHEN tenths < 0 THEN '-' ELSE '' END) || CAST(abs(tenths) // 10 AS VARCHAR) || '.'
                  || CAST(abs(tenths) % 10 AS VARCHAR) END
        || '% remaining)' AS warning
-FROM t WHERE coalesce(available_quantity <= min_threshold, false) OR (coalesce(bottles_count, 0) > 0 AND coalesce(le20, false))
-"""
+FROM t WHERE coalesce(available_quantity <= min_threshold, false) OR (coalesce(bottles_count, 0) > 0 AND coalesce(le20, false))"""
+
+
+LOW_STOCK_WARNINGS_SQL = f"WITH {_warnings_sql('ingredients')}"

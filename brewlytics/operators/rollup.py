@@ -35,6 +35,13 @@ def order_multiplicity(orders: DataFrame, events: DataFrame | None) -> DataFrame
     return weights.join(days, "order_id")
 
 
+def completion_weights(orders: DataFrame, events: DataFrame) -> DataFrame:
+    """``order_id, weight, order_date`` counting only completion events (for merging into a stored rollup)."""
+    weights = events.groupBy("order_id").agg(F.count(F.lit(1)).alias("weight"))
+    days = orders.select(F.col("id").alias("order_id"), F.to_date("order_date").alias("order_date"))
+    return weights.join(days, "order_id")
+
+
 def weighted_lines(orders: DataFrame, items: DataFrame, events: DataFrame | None) -> DataFrame:
     """Distinct lines of counted orders with their weight and the order's day."""
     return distinct_lines(items).join(order_multiplicity(orders, events), "order_id")

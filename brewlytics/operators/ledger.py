@@ -57,20 +57,12 @@ def _dec(col: Column) -> Column:
     return col.cast(BALANCE)
 
 
-def replay(movements: DataFrame, opening: DataFrame, order: list[str], chunk: str = "day") -> Replay:
-    """Replay valid ``movements`` onto ``opening`` balances.
+def chunk_rows(movements: DataFrame, order: list[str], chunk: str = "day") -> DataFrame:
+    """Step 1: per-row running sums within each (ingredient, chunk), independent of opening balances.
 
-    ``movements`` needs ``ingredient_id``, ``kind`` (deduction, restock or
-    adjustment), a non-negative ``amount``, ``ts`` and the columns of
-    ``order`` (a total order within an ingredient that starts with ``ts``);
-    other columns pass through. ``opening`` has ``ingredient_id`` and
-    ``opening``. ``chunk`` is a ``date_trunc`` unit; any unit gives the same
-    result, a finer one spreads hot ingredients over more tasks.
-
-    Returns rows with ``previous_quantity``, ``new_quantity`` and
-    ``quantity_change`` (the amount for deductions and restocks, the signed
-    difference for adjustments) and the closing balance of every ingredient
-    in ``opening`` (its opening balance when it has no movement).
+    Adds ``_chunk``, the segment number ``_seg``, the running sum ``_S``, the
+    running deduction minimum ``_m`` and the same three for the previous row
+    of the chunk (``_pS``, ``_pm``, ``_pseg``).
     """
     kind, amount = F.col("kind"), _dec(F.col("amount"))
     rows = (movements
@@ -87,25 +79,38 @@ def replay(movements: DataFrame, opening: DataFrame, order: list[str], chunk: st
     rows = (rows
             .withColumn("_S", _dec(F.coalesce(seg_start, F.lit(0)) + F.sum("_step").over(in_seg)))
             .withColumn("_m", F.min(F.when(kind == DEDUCTION, F.col("_S"))).over(in_seg)))
-    rows = (rows
+    return (rows
             .withColumn("_pS", F.lag("_S").over(in_chunk))
             .withColumn("_pm", F.lag("_m").over(in_chunk))
-            .withColumn("_pseg", F.lag("_seg").over(in_chunk)))
+            .withColumn("_pseg", F.lag("_seg").over(in_chunk))
+            .drop("_is_adj", "_step"))
 
-    # Step 2: one (lo, b) pair per chunk from its last row; b is null after an adjustment.
-    last = (rows.groupBy("ingredient_id", "_chunk")
+
+def chunk_summaries(rows: DataFrame, order: list[str]) -> DataFrame:
+    """Step 2a: each chunk as one ``(lo, b)`` pair from its last row; ``b`` is null after an adjustment."""
+    last = F.col("_last")
+    return (rows.groupBy("ingredient_id", "_chunk")
             .agg(F.max_by(F.struct("_S", "_m", "_seg"), F.struct(*order)).alias("_last"))
             .select("ingredient_id", "_chunk",
-                    F.when(F.col("_last._seg") == 0, F.col("_last._S") - F.col("_last._m"))
-                    .otherwise(F.greatest(F.col("_last._S"), F.col("_last._S") - F.col("_last._m"))).alias("_lo"),
-                    F.when(F.col("_last._seg") == 0, F.col("_last._S")).alias("_b")))
-    chunks = last.join(opening.select("ingredient_id", _dec(F.col("opening")).alias("_x0")), "ingredient_id")
+                    F.when(last["_seg"] == 0, last["_S"] - last["_m"])
+                    .otherwise(F.greatest(last["_S"], last["_S"] - last["_m"])).alias("_lo"),
+                    F.when(last["_seg"] == 0, last["_S"]).alias("_b")))
+
+
+def chunk_openings(summaries: DataFrame, opening: DataFrame) -> DataFrame:
+    """Step 2b: every chunk's opening ``_open`` and closing ``_X`` balance, in closed form.
+
+    ``X_c = max(X_{c-1} + b_c, lo_c)``; within a run of chunks after the last
+    absorbing one (an adjustment), ``X_c = Q_c + max(V, max_j (lo_j - Q_j))``
+    with ``Q`` the running sum of ``b`` and ``V`` the run's starting balance.
+    """
+    chunks = summaries.join(opening.select("ingredient_id", _dec(F.col("opening")).alias("_x0")), "ingredient_id")
     by_chunk = Window.partitionBy("ingredient_id").orderBy("_chunk")
-    chunks = chunks.withColumn("_cseg", F.sum(F.col("_b").isNull().cast("int"))
+    absorbing = F.col("_b").isNull()
+    chunks = chunks.withColumn("_cseg", F.sum(absorbing.cast("int"))
                                .over(by_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     in_cseg = (Window.partitionBy("ingredient_id", "_cseg").orderBy("_chunk")
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    absorbing = F.col("_b").isNull()
     chunks = (chunks
               .withColumn("_V", F.when(F.col("_cseg") == 0, F.col("_x0"))
                           .otherwise(F.first(F.when(absorbing, F.col("_lo")), ignorenulls=True).over(in_cseg)))
@@ -113,24 +118,50 @@ def replay(movements: DataFrame, opening: DataFrame, order: list[str], chunk: st
               .withColumn("_R", F.max(F.col("_lo") - F.col("_Q")).over(in_cseg)))
     chunks = chunks.withColumn(
         "_X", _dec(F.when(absorbing, F.col("_lo")).otherwise(F.col("_Q") + F.greatest(F.col("_V"), F.col("_R")))))
-    chunks = chunks.withColumn("_open", F.coalesce(F.lag("_X").over(by_chunk), F.col("_x0")))
+    return (chunks.withColumn("_open", F.coalesce(F.lag("_X").over(by_chunk), F.col("_x0")))
+            .select("ingredient_id", "_chunk", "_open", "_X"))
 
-    # Step 3: chunk openings back onto the rows.
-    rows = rows.join(chunks.select("ingredient_id", "_chunk", "_open"), ["ingredient_id", "_chunk"])
+
+def rows_with_balances(rows: DataFrame, openings: DataFrame) -> DataFrame:
+    """Step 3: previous and new balance of every row from its chunk's opening."""
+    kind, amount = F.col("kind"), _dec(F.col("amount"))
+    rows = rows.join(openings.select("ingredient_id", "_chunk", "_open"), ["ingredient_id", "_chunk"])
     base = F.when(F.col("_seg") == 0, F.col("_open")).otherwise(F.lit(0))
     new_q = _dec(F.greatest(base + F.col("_S"), F.col("_S") - F.col("_m")))
     prev_base = F.when(F.col("_pseg") == 0, F.col("_open")).otherwise(F.lit(0))
     prev_q = _dec(F.when(F.col("_pseg").isNull(), F.col("_open"))
                   .otherwise(F.greatest(prev_base + F.col("_pS"), F.col("_pS") - F.col("_pm"))))
-    rows = (rows.withColumn("previous_quantity", prev_q).withColumn("new_quantity", new_q)
+    return (rows.withColumn("previous_quantity", prev_q).withColumn("new_quantity", new_q)
             .withColumn("quantity_change", _dec(F.when(kind == ADJUSTMENT, amount - F.col("previous_quantity"))
                                                 .otherwise(amount)))
-            .drop("_chunk", "_is_adj", "_step", "_seg", "_S", "_m", "_pS", "_pm", "_pseg", "_open"))
+            .drop("_chunk", "_seg", "_S", "_m", "_pS", "_pm", "_pseg", "_open"))
+
+
+def closing_balances(openings: DataFrame, opening: DataFrame) -> DataFrame:
+    """Each ingredient's balance after its last chunk, or its opening balance without movements."""
+    final = openings.groupBy("ingredient_id").agg(F.max_by("_X", "_chunk").alias("_close"))
+    return (opening.join(final, "ingredient_id", "left")
+            .select("ingredient_id", _dec(F.coalesce(F.col("_close"), F.col("opening"))).alias("closing_quantity")))
+
+
+def replay(movements: DataFrame, opening: DataFrame, order: list[str], chunk: str = "day") -> Replay:
+    """Replay valid ``movements`` onto ``opening`` balances.
+
+    ``movements`` needs ``ingredient_id``, ``kind`` (deduction, restock or
+    adjustment), a non-negative ``amount``, ``ts`` and the columns of
+    ``order`` (a total order within an ingredient that starts with ``ts``);
+    other columns pass through. ``opening`` has ``ingredient_id`` and
+    ``opening``. ``chunk`` is a ``date_trunc`` unit; any unit gives the same
+    result, a finer one spreads hot ingredients over more tasks.
 
-    final = (chunks.groupBy("ingredient_id").agg(F.max_by("_X", "_chunk").alias("_close")))
-    closing = (opening.join(final, "ingredient_id", "left")
-               .select("ingredient_id", _dec(F.coalesce(F.col("_close"), F.col("opening"))).alias("closing_quantity")))
-    return Replay(rows=rows, closing=closing)
+    Returns rows with ``previous_quantity``, ``new_quantity`` and
+    ``quantity_change`` (the amount for deductions and restocks, the signed
+    difference for adjustments) and the closing balance of every ingredient
+    in ``opening`` (its opening balance when it has no movement).
+    """
+    rows = chunk_rows(movements, order, chunk)
+    openings = chunk_openings(chunk_summaries(rows, order), opening)
+    return Replay(rows=rows_with_balances(rows, openings), closing=closing_balances(openings, opening))
 
 
 def movement_reason(ingredient_known: Column) -> Column:

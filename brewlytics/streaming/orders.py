@@ -85,11 +85,9 @@ def start_pending_count(requests: DataFrame, orders: DataFrame, out_dir: str, ch
 
 def pending_count(spark: SparkSession, orders: DataFrame, out_dir: str) -> DataFrame:
     """The stored pending count plus every emitted change, with the badge label."""
-    stored = orders.agg(F.count_if(F.col("status") == PENDING).alias("n"))
-    moved = read_sink(spark, f"{out_dir}/deltas", "order_id long, delta int").agg(
-        F.coalesce(F.sum("delta"), F.lit(0)).alias("d"))
-    total = (stored.withColumn("_one", F.lit(1)).join(moved.withColumn("_one", F.lit(1)), "_one")
-             .select((F.col("n") + F.col("d")).cast("bigint").alias("pending_count")))
+    stored = orders.select(F.when(F.col("status") == PENDING, 1).otherwise(0).alias("d"))
+    moved = read_sink(spark, f"{out_dir}/deltas", "order_id long, delta int").select(F.col("delta").alias("d"))
+    total = stored.unionByName(moved).agg(F.coalesce(F.sum("d"), F.lit(0)).cast("bigint").alias("pending_count"))
     return total.select("pending_count", badge(F.col("pending_count")).alias("badge"))
 
 

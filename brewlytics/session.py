@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: ANSI arithmetic, wall-clock timestamps read
 # without a zone shift, and adaptive execution so broadcast, coalescing and
@@ -56,3 +56,14 @@ def work_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under :func:`work_root` for one run."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared work folder and read it back.
+
+    Cuts the lineage like a reliable checkpoint, but computes the plan only
+    once; later stages (and retries after a lost executor) read the files.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -39,3 +39,23 @@ def daily_ingredient_usage(demand: DataFrame, ingredients: DataFrame) -> DataFra
                   F.count_distinct("seq").alias("completions")))
     return daily.join(names, "ingredient_id").select("ingredient_id", "day", "name", "unit", "demand",
                                                      "completions")
+
+
+def stock_cover(closing: DataFrame, demand: DataFrame, ingredients: DataFrame, window_days: int = 28) -> DataFrame:
+    """Days of stock left per ingredient at its recent completion demand.
+
+    The window is the last ``window_days`` calendar days up to the latest
+    completion day in ``demand``; average daily demand is the window's total
+    divided by ``window_days``, and cover is the closing balance divided by it
+    (null when there was no demand).
+    """
+    days = demand.select(F.to_date("ts").alias("day"), "ingredient_id", "demand")
+    last = days.agg(F.max("day").alias("_last"))
+    recent = (days.join(last, F.col("day") > F.date_sub(F.col("_last"), window_days), "left_semi")
+              .groupBy("ingredient_id").agg(F.sum("demand").alias("_window")))
+    names = ingredients.select(F.col("id").alias("ingredient_id"), "name", "unit")
+    avg = F.coalesce(F.col("_window"), F.lit(0)) / F.lit(window_days)
+    return (names.join(closing, "ingredient_id").join(recent, "ingredient_id", "left")
+            .select("ingredient_id", "name", "unit", "closing_quantity",
+                    F.round(avg, 2).cast(MONEY_SUM).alias("avg_daily_demand"),
+                    F.round(F.try_divide(F.col("closing_quantity"), avg), 1).cast("decimal(20,1)").alias("days_of_cover")))

@@ -203,3 +203,38 @@ def product_report(products: DataFrame, items: DataFrame, orders: DataFrame, sta
     return (with_product(totals, products)
             .select("product_id", "name", "category", "base_price",
                     F.col("total_quantity").alias("total_sold"), "total_revenue"))
+
+
+STUDENT_RATE = "0.10"
+
+
+def order_total_audit(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Orders whose client-sent amounts disagree with their lines or with the student discount rule.
+
+    Client totals are stored as sent, so this lists every order with lines
+    where the total differs from the sum of its distinct line subtotals, the
+    discount differs from 10% of the total (students) or 0 (others), or the
+    final amount differs from total minus discount. ``issues`` names the
+    failed checks in that order.
+    """
+    lines = (distinct_lines(items).groupBy("order_id")
+             .agg(F.count(F.lit(1)).alias("line_count"), F.sum("subtotal").cast(MONEY_SUM).alias("line_total")))
+    joined = orders.join(lines, orders["id"] == lines["order_id"])
+    expected = (F.when(F.col("is_student") == F.lit(True),
+                       F.round(F.col("total_amount") * F.lit(STUDENT_RATE).cast("decimal(3,2)"), 2))
+                .otherwise(F.lit(0)).cast(MONEY_SUM))
+    checks = [("total", ~F.col("total_amount").eqNullSafe(F.col("line_total"))),
+              ("discount", ~F.col("discount_amount").eqNullSafe(expected)),
+              ("final", ~F.col("final_amount").eqNullSafe(F.col("total_amount") - F.col("discount_amount")))]
+    issues = F.concat_ws(",", *[F.when(cond, F.lit(name)) for name, cond in checks])
+    return (joined.select(orders["id"], "order_number", "is_student", "total_amount", "line_total", "line_count",
+                          "discount_amount", expected.alias("expected_discount"), "final_amount",
+                          issues.alias("issues"))
+            .filter(F.col("issues") != ""))
+
+
+def weekday_hour_sales(orders: DataFrame) -> DataFrame:
+    """Completed orders and revenue per weekday (1 = Sunday) and hour of day, for staffing."""
+    return (orders.filter(is_completed() & F.col("order_date").isNotNull())
+            .groupBy(F.dayofweek("order_date").alias("weekday"), F.hour("order_date").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("order_count"), F.sum("final_amount").cast(MONEY_SUM).alias("revenue")))

@@ -337,3 +337,17 @@ def test_positions_follow_total_order(spark):
         ks = sorted((r.k for r in got if r.g == g), reverse=True)
         pos = {r.k: r.position for r in got if r.g == g}
         assert [pos[k] for k in ks] == list(range(1, len(ks) + 1))
+
+
+def test_stock_cover_uses_last_four_weeks(spark):
+    from brewlytics.operators import recipes
+    ing = make(spark, "ingredients", [ingredient(1), ingredient(2)])
+    closing = spark.createDataFrame([(1, d("100.00")), (2, d("5.00"))], "ingredient_id long, closing_quantity decimal(20,2)")
+    last = dt.datetime(2024, 3, 31, 12)
+    demand = spark.createDataFrame(
+        [(1, last - dt.timedelta(days=k), 1, d("2.00")) for k in range(28)]
+        + [(2, last - dt.timedelta(days=40), 2, d("9.00"))],
+        "seq long, ts timestamp_ntz, ingredient_id long, demand decimal(20,2)")
+    got = {r.ingredient_id: r for r in recipes.stock_cover(closing, demand, ing, 28).collect()}
+    assert (got[1].avg_daily_demand, got[1].days_of_cover) == (d("2.00"), d("50.0"))
+    assert got[2].avg_daily_demand == d("0.00") and got[2].days_of_cover is None

@@ -65,8 +65,12 @@ def chunk_rows(movements: DataFrame, order: list[str], chunk: str = "day") -> Da
     of the chunk (``_pS``, ``_pm``, ``_pseg``).
     """
     kind, amount = F.col("kind"), _dec(F.col("amount"))
+    # Exact copies share ingredient, chunk and order keys, so they are removed
+    # inside the partitioning the windows need, without a shuffle of their own.
     rows = (movements
             .withColumn("_chunk", F.date_trunc(chunk, F.col("ts")))
+            .repartition("ingredient_id", "_chunk")
+            .dropDuplicates(["ingredient_id", "_chunk", *order])
             .withColumn("_is_adj", (kind == ADJUSTMENT).cast("int"))
             .withColumn("_step", F.when(kind == RESTOCK, amount).when(kind == DEDUCTION, -amount)
                         .otherwise(F.lit(0).cast(BALANCE))))
@@ -176,20 +180,22 @@ def movement_reason(ingredient_known: Column) -> Column:
 
 def classify_movements(movements: DataFrame, ingredients: DataFrame, kinds: list[str] | None = None
                        ) -> tuple[DataFrame, DataFrame]:
-    """De-duplicate commands by ``seq`` and split them into valid and rejected.
+    """Split commands into valid and rejected; rejected rows carry a ``reason``.
 
     Only rows whose ``change_type`` is in ``kinds`` take part (all three types
-    by default). Rejected rows carry a ``reason``.
+    by default). Exact copies (rows repeating a ``seq``) are removed from the
+    rejects here and from the valid rows by :func:`replay`, inside the
+    partitioning its windows use.
     """
     kinds = kinds or list(STOCK_CHANGE_TYPES)
-    cmds = movements.dropDuplicates(["seq"])
+    cmds = movements
     if kinds != list(STOCK_CHANGE_TYPES):
         cmds = cmds.filter(F.col("change_type").isin(*kinds))
     known = ingredients.select(F.col("id").alias("ingredient_id"), F.lit(True).alias("_known")).distinct()
     tagged = (cmds.join(known, "ingredient_id", "left")
               .withColumn("reason", movement_reason(F.coalesce(F.col("_known"), F.lit(False)))).drop("_known"))
     valid = tagged.filter(F.col("reason").isNull()).drop("reason")
-    rejected = tagged.filter(F.col("reason").isNotNull())
+    rejected = tagged.filter(F.col("reason").isNotNull()).dropDuplicates(["seq"])
     return valid, rejected
 
 

@@ -35,7 +35,7 @@ def stock_batch(batch: DataFrame, batch_id: int, ingredients: DataFrame, out_dir
     """Apply one micro-batch of stock commands."""
     spark = batch.sparkSession
     moves_sink, chunk_sink = f"{out_dir}/movements", f"{out_dir}/chunks"
-    valid, rejected = ledger.classify_movements(batch, ingredients)
+    valid, rejected = ledger.classify_movements(batch.dropDuplicates(["seq"]), ingredients)
     earlier = read_sink(spark, moves_sink, MOVEMENT_SCHEMA, before=batch_id).select("seq")
     earlier_rejects = read_sink(spark, f"{out_dir}/rejects", REJECT_SCHEMA, before=batch_id).select("seq")
     fresh = valid.join(earlier, "seq", "left_anti").withColumn("kind", F.col("change_type"))

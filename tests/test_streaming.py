@@ -116,7 +116,7 @@ def test_stock_alert_stream_equals_batch(spark, sf, scratch):
     assert rows_of(got.select("id", "closing_quantity")) == rows_of(
         closing.select(F.col("ingredient_id").alias("id"), "closing_quantity"))
     logged = spark.read.parquet(os.path.join(out, "log"))
-    valid, _ = ledger.classify_movements(t.stock_movements, t.ingredients)
+    valid, _ = ledger.classify_movements(t.stock_movements.dropDuplicates(["seq"]), t.ingredients)
     assert logged.count() == valid.count() == logged.select("seq").distinct().count()
 
 

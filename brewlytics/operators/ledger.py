@@ -259,3 +259,11 @@ def inventory_history(log: DataFrame, ingredients: DataFrame, ingredient_id: int
     return (ranked.join(names, "ingredient_id", "left")
             .select("position", "seq", "ingredient_id", "ingredient_name", "change_type", "quantity_change",
                     "previous_quantity", "new_quantity", "notes", "created_at"))
+
+
+def closing_from_log(log: DataFrame, ingredients: DataFrame, order: list[str]) -> DataFrame:
+    """Closing balance per ingredient from written log rows: the last row's new balance, else the opening."""
+    last = log.groupBy("ingredient_id").agg(F.max_by("new_quantity", F.struct(*order)).alias("_close"))
+    opening = opening_balances(ingredients)
+    return (opening.join(last, "ingredient_id", "left")
+            .select("ingredient_id", _dec(F.coalesce(F.col("_close"), F.col("opening"))).alias("closing_quantity")))

@@ -7,32 +7,41 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewlytics.operators import fulfil, lifecycle
+from brewlytics.operators import ledger, lifecycle, recipes, rollup, stock
 from brewlytics.session import new_work_dir
 from brewlytics.sources.tables import Tables
 
-OUTPUTS = ["orders", "status_rejects", "product_order_stats", "rollup_rejects", "ingredients", "inventory_logs",
-           "low_stock_warnings"]
-
 
 def run_fulfilment(spark: SparkSession, source: str, out_dir: str) -> dict[str, str]:
     """Write the fulfilment outputs under ``out_dir``; returns output name -> path.
 
-    The completion events are written once and read back, so the rollup and
-    the stock deduction use the same completions and neither recomputes the
-    status-change windows.
+    Each heavy step is computed once and written before the steps that use
+    it: completion events feed the rollup and the demand expansion; the
+    deduction log is written once, and the new balances and warnings are
+    derived from the written log instead of replaying the ledger again.
     """
     t = Tables(spark, source)
-    events_path = f"{out_dir}/completion_events"
-    lifecycle.completion_events(t.orders, t.order_requests).write.mode("errorifexists").parquet(events_path)
-    completions = spark.read.parquet(events_path)
-    result = fulfil.fulfil_orders(t.orders, t.items, t.products, t.product_ingredients, t.ingredients,
-                                  t.order_requests, completions)
-    paths = {"completion_events": events_path}
-    for name in OUTPUTS:
-        path = f"{out_dir}/{name}"
-        getattr(result, name).write.mode("errorifexists").parquet(path)
-        paths[name] = path
+    paths: dict[str, str] = {}
+
+    def write(name: str, df: DataFrame) -> DataFrame:
+        paths[name] = f"{out_dir}/{name}"
+        df.write.mode("errorifexists").parquet(paths[name])
+        return spark.read.parquet(paths[name])
+
+    completions = write("completion_events", lifecycle.completion_events(t.orders, t.order_requests))
+    _, updated, status_rejects = lifecycle.apply_status_changes(t.orders, t.order_requests)
+    write("orders", updated)
+    write("status_rejects", status_rejects)
+    stats, rollup_rejects = rollup.merge_product_stats(None, t.orders, t.items, t.products, completions)
+    write("product_order_stats", stats)
+    write("rollup_rejects", rollup_rejects)
+    demand = write("ingredient_demand", recipes.ingredient_demand(completions, t.items, t.product_ingredients))
+    log, _ = ledger.deduct_stock(t.ingredients, demand)
+    log = write("inventory_logs", log)
+    closing = ledger.closing_from_log(log.withColumnRenamed("created_at", "ts"), t.ingredients,
+                                      ["ts", "seq", "line_id"])
+    balances = write("ingredients", ledger.with_closing_balances(t.ingredients, closing))
+    write("low_stock_warnings", stock.low_stock_warnings(balances))
     return paths
 
 

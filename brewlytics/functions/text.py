@@ -67,6 +67,15 @@ def matches_any(columns: list[str], term: str) -> Column:
     return cond
 
 
+def contains_literally(columns: list[str], term: str) -> Column:
+    """Case-insensitive plain substring match (no wildcards, no escaping), as the staff screens filter."""
+    needle = F.lit(term.lower())
+    cond = F.lit(False)
+    for c in columns:
+        cond = cond | F.coalesce(F.lower(F.col(c)).contains(needle), F.lit(False))
+    return cond
+
+
 def form_urlencode(col: Column) -> Column:
     """Form-encode text: spaces as ``+``, every byte other than letters, digits, ``-_.`` as ``%XX``.
 

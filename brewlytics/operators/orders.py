@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from brewlytics.functions.text import clean_text, upper_first
+from brewlytics.functions.text import clean_text, clean_text_array, upper_first
 from brewlytics.operators.sales import distinct_lines
 
 LINE_FIELDS = ["id", "product_id", "product_name", "size", "temperature", "quantity", "unit_price", "subtotal",
@@ -42,6 +43,19 @@ def orders_with_items(orders: DataFrame, items: DataFrame) -> DataFrame:
                          items_col.alias("items"))
 
 
+def lookup_by_id(table: DataFrame, ids: DataFrame, key: str = "id") -> DataFrame:
+    """Rows of ``table`` for a table of keys (column ``key``), with ``found`` false for keys matching nothing.
+
+    The keys are de-duplicated and joined to the table; a table's columns are
+    null for keys not found.
+    """
+    keys = ids.select(F.col(key).alias("_key")).distinct()
+    tagged = table.withColumn("_found", F.lit(True))
+    joined = keys.join(tagged, keys["_key"] == tagged[key], "left")
+    return joined.select(F.col("_key").alias(key), F.coalesce(F.col("_found"), F.lit(False)).alias("found"),
+                         *[tagged[c] for c in table.columns if c != key])
+
+
 def lookup_orders(orders: DataFrame, ids: DataFrame) -> DataFrame:
     """Orders for a table of ``order_id`` keys, with ``found`` false for keys matching no order."""
     keys = ids.select("order_id").distinct()
@@ -85,5 +99,15 @@ def audit_emails(orders: DataFrame) -> DataFrame:
 
 
 def clean_text_columns(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Sanitise the named text columns (trim, then HTML-escape); other columns pass through."""
-    return df.select([clean_text(F.col(c)).alias(c) if c in columns else F.col(c) for c in df.columns])
+    """Sanitise the named text columns (trim, then HTML-escape); other columns pass through.
+
+    String columns are cleaned as a whole, string-array columns element by element.
+    """
+    types = {f.name: f.dataType for f in df.schema.fields}
+
+    def cleaned(c: str):
+        if isinstance(types[c], ArrayType):
+            return clean_text_array(F.col(c)).alias(c)
+        return clean_text(F.col(c)).alias(c)
+
+    return df.select([cleaned(c) if c in columns else F.col(c) for c in df.columns])

@@ -14,42 +14,58 @@ from pyspark.sql import functions as F
 
 from brewlytics.functions import stock as S
 from brewlytics.functions.ordering import ordered_index
-from brewlytics.functions.text import clean_term, form_urlencode, matches_any
+from brewlytics.functions.text import clean_term, contains_literally, form_urlencode, matches_any
 
 PLACEHOLDER_IMAGE = "https://placeholder.invalid/300x200?text="
 
 
-def search_orders(orders: DataFrame, status: str | None, term: str | None) -> DataFrame:
-    """Orders with ``status`` (exact) whose number, name or email contains ``term``; newest first."""
+def search_orders(orders: DataFrame, status: str | None, term: str | None, literal: bool = False) -> DataFrame:
+    """Orders with ``status`` (exact) whose number, name or email contains ``term``; newest first.
+
+    ``literal`` gives the staff screen's filter instead: the raw term as a
+    plain substring (no escaping, no wildcards), also matched on the phone.
+    """
     hits = orders
     if status:
         hits = hits.filter(F.col("status") == F.lit(status))
-    if term:
+    if term and literal:
+        hits = hits.filter(contains_literally(["order_number", "customer_name", "customer_email", "customer_phone"],
+                                              term))
+    elif term:
         hits = hits.filter(matches_any(["order_number", "customer_name", "customer_email"], clean_term(term)))
     ranked = ordered_index(hits.select("id", "order_number", "customer_name", "order_date"),
                            [F.col("order_date").desc_nulls_last(), F.col("id").asc()])
     return ranked.select(F.col("position").cast("bigint"), "id", "order_number", "customer_name", "order_date")
 
 
-def search_products(products: DataFrame, category: str | None, term: str | None) -> DataFrame:
+def search_products(products: DataFrame, category: str | None, term: str | None, literal: bool = False
+                    ) -> DataFrame:
     """Products of ``category`` (exact) whose name or description contains ``term``; newest first.
 
-    Unavailable products are included.
+    Unavailable products are included. ``literal`` gives the staff screen's
+    plain substring filter, which also searches the category.
     """
     hits = products
     if category:
         hits = hits.filter(F.col("category") == F.lit(category))
-    if term:
+    if term and literal:
+        hits = hits.filter(contains_literally(["name", "description", "category"], term))
+    elif term:
         hits = hits.filter(matches_any(["name", "description"], clean_term(term)))
     ranked = ordered_index(hits.select("id", "name", "category", "base_price", "is_available", "created_at"),
                            [F.col("created_at").desc_nulls_last(), F.col("id").asc()])
     return ranked.select(F.col("position").cast("bigint"), "id", "name", "category", "base_price", "is_available")
 
 
-def search_ingredients(ingredients: DataFrame, term: str | None) -> DataFrame:
-    """Ingredients whose name contains ``term``, with whole-number usage; by name, ignoring case."""
+def search_ingredients(ingredients: DataFrame, term: str | None, literal: bool = False) -> DataFrame:
+    """Ingredients whose name contains ``term``, with whole-number usage; by name, ignoring case.
+
+    ``literal`` matches the raw term as a plain substring, as the staff screen does.
+    """
     hits = ingredients
-    if term:
+    if term and literal:
+        hits = hits.filter(contains_literally(["name"], term))
+    elif term:
         hits = hits.filter(matches_any(["name"], clean_term(term)))
     rows = hits.select("id", "name", "unit", S.usage_percentage().alias("usage"))
     ranked = ordered_index(rows, [F.lower(F.col("name")).asc(), F.col("id").asc()])

@@ -351,3 +351,51 @@ def test_stock_cover_uses_last_four_weeks(spark):
     got = {r.ingredient_id: r for r in recipes.stock_cover(closing, demand, ing, 28).collect()}
     assert (got[1].avg_daily_demand, got[1].days_of_cover) == (d("2.00"), d("50.0"))
     assert got[2].avg_daily_demand == d("0.00") and got[2].days_of_cover is None
+
+
+def test_literal_search_matches_raw_text_and_phone(spark):
+    o = make(spark, "shop_orders", [order(1, status="pending", customer_name="O'Neil", customer_phone="0917-555"),
+                                    order(2, status="pending", customer_name="O&#039;Hara")])
+    assert [r.id for r in search.search_orders(o, "pending", "O'").collect()] == [2]
+    assert [r.id for r in search.search_orders(o, "pending", "o'", literal=True).collect()] == [1]
+    assert [r.id for r in search.search_orders(o, None, "555", literal=True).collect()] == [1]
+    p = make(spark, "products", [product(1, name="Cold", category="milk"), product(2, name="50%_off")])
+    assert [r.id for r in search.search_products(p, None, "MILK", literal=True).collect()] == [1]
+    assert {r.id for r in search.search_products(p, None, "%").collect()} == {1, 2}
+    assert [r.id for r in search.search_products(p, None, "%", literal=True).collect()] == [2]
+
+
+def test_lookup_by_id_flags_missing_keys(spark):
+    p = make(spark, "products", [product(1, name="One")])
+    ids = spark.createDataFrame([(1,), (1,), (7,)], "id long")
+    got = {r.id: (r.found, r.name) for r in order_ops.lookup_by_id(p, ids).collect()}
+    assert got == {1: (True, "One"), 7: (False, None)}
+
+
+def test_cleaning_string_arrays(spark):
+    df = spark.createDataFrame([(1, [" Extra Shot", "<b>", None])], "id long, add_ons array<string>")
+    assert order_ops.clean_text_columns(df, ["add_ons"]).collect()[0].add_ons == ["Extra Shot", "&lt;b&gt;", None]
+
+
+def test_trend_ranges(spark):
+    rows = [order(i, when=dt.datetime(2023, 1 + i % 12, 1 + i % 27, i % 24)) for i in range(1, 200)]
+    o = make(spark, "shop_orders", rows)
+    day = sales.sales_trend(o, "day").collect()
+    year = sales.sales_trend(o, "year").collect()
+    unknown = sales.sales_trend(o, "decade").collect()
+    assert len(day) == 24 and all(len(r.period) == 16 and r.period.endswith(":00") for r in day)
+    assert [r.period for r in day] == sorted(r.period for r in day)
+    assert len(year) == 12 and all(len(r.period) == 7 for r in year)
+    assert [r.period for r in unknown] == [r.period for r in sales.sales_trend(o, "month").collect()]
+
+
+def test_tables_read_json_and_csv_against_declared_schema(spark, scratch):
+    import pytest as _pytest
+    from brewlytics.sources.tables import MissingColumnError, Tables
+    p = make(spark, "products", [product(1), product(2, is_available=None)])
+    p.write.json(f"{scratch}/products.json")
+    p.drop("category").write.option("header", "true").csv(f"{scratch}/products.csv")
+    read = Tables(spark, scratch, fmt="json").products
+    assert read.schema == make(spark, "products", []).schema and read.count() == 2
+    with _pytest.raises(MissingColumnError):
+        Tables(spark, scratch, fmt="csv").products

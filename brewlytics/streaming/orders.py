@@ -135,7 +135,9 @@ def rollup_batch(deltas: DataFrame, batch_id: int, orders: DataFrame, items: Dat
                  out_dir: str) -> None:
     """Weight the lines of orders whose completion count changed and write the rollup delta of the batch."""
     days = orders.select(F.col("id").alias("order_id"), F.to_date("order_date").alias("order_date"))
-    weighted = distinct_lines(items).join(deltas.join(days, "order_id"), "order_id")
+    touched = deltas.join(days, "order_id")
+    lines = items.join(touched.select("order_id"), "order_id", "left_semi")
+    weighted = distinct_lines(lines).join(touched, "order_id")
     delta, _ = rollup.rollup_delta(weighted, products)
     write_batch(delta, f"{out_dir}/deltas", batch_id)
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brewlytics.functions.numbers import MONEY_SUM
-from brewlytics.operators.sales import _ranked, day_range, distinct_lines, is_completed
+from brewlytics.operators.sales import top_k_positions, distinct_lines, is_completed
 
 ROLLUP_KEY = ["product_id", "order_date"]
 
@@ -133,6 +133,6 @@ def top_products_by_quantity(stats: DataFrame, products: DataFrame, start: str,
                              limit: int = 10) -> DataFrame:
     """The ``limit`` products with most units in range by the rollup; ties by lower id."""
     summary = product_stats_summary(stats, products, start, end).filter(F.col("total_orders") > 0)
-    ranked = _ranked(summary, limit, [F.col("total_quantity").desc(), F.col("product_id").asc()])
+    ranked = top_k_positions(summary, limit, [F.col("total_quantity").desc(), F.col("product_id").asc()])
     return ranked.select("position", "product_id", "product_name", "category", "total_orders", "total_quantity",
                          "total_revenue")

@@ -76,7 +76,7 @@ def with_product(totals: DataFrame, products: DataFrame) -> DataFrame:
     return totals.join(cat, "product_id", "inner")
 
 
-def _ranked(df: DataFrame, k: int, order: list[Column], pos_type: str = "int") -> DataFrame:
+def top_k_positions(df: DataFrame, k: int, order: list[Column], pos_type: str = "int") -> DataFrame:
     """Keep the first ``k`` rows in ``order`` and number them from 1 (top-k, then a k-row window)."""
     top = df.orderBy(*order).limit(k)
     return top.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast(pos_type))
@@ -85,7 +85,7 @@ def _ranked(df: DataFrame, k: int, order: list[Column], pos_type: str = "int") -
 def top_products_by_revenue(orders: DataFrame, items: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` products with the highest line revenue over completed orders; ties by lower id."""
     agg = with_product(product_totals(completed_lines(orders, items)), products)
-    ranked = _ranked(agg, k, [F.col("total_revenue").desc(), F.col("product_id").asc()])
+    ranked = top_k_positions(agg, k, [F.col("total_revenue").desc(), F.col("product_id").asc()])
     return ranked.select("position", "product_id", "name", "category", "sales_count", "total_quantity",
                          "total_revenue")
 

@@ -25,13 +25,15 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.types import StructType
 
 from brewlytics.functions.numbers import badge
 from brewlytics.operators import lifecycle, rollup
 from brewlytics.operators.sales import distinct_lines
-from brewlytics.streaming.common import path_exists, read_sink, run_until_caught_up, write_batch
+from brewlytics.streaming.common import read_if_present, read_sink, run_until_caught_up, write_batch
 
 COMPLETED, PENDING = "completed", "pending"
+ROLLUP_SCHEMA = "product_id long, order_date date, order_count long, total_quantity long, total_revenue decimal(20,2)"
 
 # The per-order state functions run in Python workers; ship them by value so
 # executors need only pandas and PySpark, not this package.
@@ -146,7 +148,7 @@ def start_product_stats(requests: DataFrame, orders: DataFrame, items: DataFrame
                         out_dir: str, checkpoint: str, trigger: dict | None = None):
     """Write the stored-completion backfill once, then stream completion deltas into the rollup."""
     spark = orders.sparkSession
-    if not path_exists(spark, f"{out_dir}/base"):
+    if read_if_present(spark, f"{out_dir}/base", StructType.fromDDL(ROLLUP_SCHEMA)) is None:
         base, _ = rollup.merge_product_stats(None, orders, items, products, None)
         base.write.mode("overwrite").parquet(f"{out_dir}/base")
     writer = (completion_deltas(requests, orders).writeStream.outputMode("update")
@@ -156,9 +158,6 @@ def start_product_stats(requests: DataFrame, orders: DataFrame, items: DataFrame
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-ROLLUP_SCHEMA = "product_id long, order_date date, order_count long, total_quantity long, total_revenue decimal(20,2)"
-
-
 def current_rollup(spark: SparkSession, out_dir: str) -> DataFrame:
     """The stored rollup: the backfill plus every batch delta, merged additively."""
     base = spark.read.schema(ROLLUP_SCHEMA).parquet(f"{out_dir}/base")

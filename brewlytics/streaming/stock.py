@@ -28,45 +28,45 @@ MOVEMENT_SCHEMA = ("seq long, ts timestamp_ntz, ingredient_id long, change_type
 REJECT_SCHEMA = ("seq long, ts timestamp_ntz, ingredient_id long, change_type string, amount decimal(10,2), "
                  "order_id long, notes string, reason string")
 CHUNK_SCHEMA = "ingredient_id long, _chunk timestamp_ntz, _lo decimal(38,2), _b decimal(38,2)"
-# Chunk units the live ledger accepts: the movement sink is read back by day.
-DAY_OR_FINER = ["day", "hour", "minute", "second"]
+# Chunk units the live ledger accepts: the movement sink is read back by month.
+WITHIN_MONTH = ["month", "day", "hour", "minute", "second"]
 BALANCE_SCHEMA = "ingredient_id long, closing_quantity decimal(20,2)"
 
 
-DAY = "_day string"
+MONTH = "_month string"
 
 
-def _day(col: str = "ts"):
-    return F.date_format(col, "yyyy-MM-dd")
+def _month(col: str = "ts"):
+    return F.date_format(col, "yyyy-MM")
 
 
 def stock_batch(batch: DataFrame, batch_id: int, ingredients: DataFrame, out_dir: str, chunk: str = "day") -> None:
     """Apply one micro-batch of stock commands.
 
-    The movement sink is partitioned by day below each batch, and a batch
-    reads back only the days its own rows fall in (a short list, taken from
+    The movement sink is partitioned by month below each batch, and a batch
+    reads back only the months its own rows fall in (a short list, taken from
     the batch), so the work per batch follows the batch, not the history.
     """
-    if chunk not in DAY_OR_FINER:
-        raise ValueError(f"live ledger chunks must not span days, got {chunk!r}")
+    if chunk not in WITHIN_MONTH:
+        raise ValueError(f"live ledger chunks must not span months, got {chunk!r}")
     spark = batch.sparkSession
     moves_sink, chunk_sink = f"{out_dir}/movements", f"{out_dir}/chunks"
     valid, rejected = ledger.classify_movements(batch.dropDuplicates(["seq"]), ingredients)
-    valid = valid.withColumn("_day", _day())
-    days = [r[0] for r in valid.select("_day").distinct().collect()]
-    earlier = (read_sink(spark, moves_sink, MOVEMENT_SCHEMA, before=batch_id, partitions=DAY)
-               .filter(F.col("_day").isin(days)).select("_day", "seq"))
+    valid = valid.withColumn("_month", _month())
+    months = [r[0] for r in valid.select("_month").distinct().collect()]
+    earlier = (read_sink(spark, moves_sink, MOVEMENT_SCHEMA, before=batch_id, partitions=MONTH)
+               .filter(F.col("_month").isin(months)).select("_month", "seq"))
     earlier_rejects = read_sink(spark, f"{out_dir}/rejects", REJECT_SCHEMA, before=batch_id).select("seq")
-    fresh = valid.join(earlier, ["_day", "seq"], "left_anti").withColumn("kind", F.col("change_type"))
+    fresh = valid.join(earlier, ["_month", "seq"], "left_anti").withColumn("kind", F.col("change_type"))
     columns = [f.split(" ")[0] for f in MOVEMENT_SCHEMA.split(", ")]
-    write_batch(fresh.select(*columns, "_day"), moves_sink, batch_id, partition_by=["_day"])
+    write_batch(fresh.select(*columns, "_month"), moves_sink, batch_id, partition_by=["_month"])
     write_batch(rejected.join(earlier_rejects, "seq", "left_anti"), f"{out_dir}/rejects", batch_id)
 
-    stored = (read_sink(spark, moves_sink, MOVEMENT_SCHEMA, before=batch_id + 1, partitions=DAY)
-              .filter(F.col("_day").isin(days)))
-    new = stored.filter(F.col("batch_id") == batch_id).drop("batch_id", "_day")
+    stored = (read_sink(spark, moves_sink, MOVEMENT_SCHEMA, before=batch_id + 1, partitions=MONTH)
+              .filter(F.col("_month").isin(months)))
+    new = stored.filter(F.col("batch_id") == batch_id).drop("batch_id", "_month")
     touched = new.select("ingredient_id", F.date_trunc(chunk, "ts").alias("_chunk")).distinct()
-    history = (stored.drop("batch_id", "_day")
+    history = (stored.drop("batch_id", "_month")
                .withColumn("_chunk", F.date_trunc(chunk, "ts"))
                .join(touched, ["ingredient_id", "_chunk"], "left_semi").drop("_chunk"))
     rows = ledger.chunk_rows(history, ORDER, chunk)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters the source strips from both ends of stored text:
+# Characters trimmed from both ends of stored text (PHP's trim set):
 # space, tab, newline, carriage return, NUL and vertical tab.
 TRIM_CHARS = " \t\n\r\x00\x0b"
 
@@ -15,7 +15,7 @@ HTML_ENTITIES = [("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ('"', "&quot;"),
 
 
 def trim_blanks(col: Column) -> Column:
-    """Trim the source's blank characters from both ends (Spark's ``trim`` only strips spaces)."""
+    """Trim PHP's blank characters from both ends (Spark's ``trim`` only strips spaces)."""
     return F.btrim(col, F.lit(TRIM_CHARS))
 
 

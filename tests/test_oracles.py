@@ -1,4 +1,4 @@
-"""Every job with a reference SQL statement agrees with DuckDB on the shared tables.
+"""Every job with an SQL statement of its result agrees with DuckDB on the shared tables.
 
 Row order is ignored (positions are columns where order matters). The odd
 tables carry nulls, repeated rows and repeated keys.

@@ -95,3 +95,14 @@ def _check_constraints_sql() -> str:
 
 
 CHECK_CONSTRAINTS_SQL = _check_constraints_sql()
+
+AUDIT_EMAILS_SQL = r"""
+SELECT id,
+       CASE WHEN customer_email IS NULL OR customer_email = '' THEN 'missing'
+            WHEN length(split_part(customer_email, '@', 1)) BETWEEN 1 AND 64
+                 AND regexp_full_match(customer_email,
+                     '[A-Za-z0-9!#$%&''*+/=?^_`{|}~-]+(\.[A-Za-z0-9!#$%&''*+/=?^_`{|}~-]+)*@([A-Za-z0-9]([A-Za-z0-9-]{0,61}[A-Za-z0-9])?\.)+[A-Za-z]{2,63}')
+                 THEN 'valid'
+            ELSE 'invalid' END AS email_status
+FROM shop_orders
+"""

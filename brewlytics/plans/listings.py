@@ -121,3 +121,15 @@ SELECT l.id AS line_id, o.order_number, strftime(o.order_date, '%m/%d/%Y') AS da
        '₱' || CAST(l.subtotal AS VARCHAR) AS subtotal_text
 FROM lines l JOIN shop_orders o ON o.id = l.order_id
 """
+
+ORDERS_WITH_ITEMS_SQL = """
+WITH lines AS (SELECT DISTINCT * FROM order_items),
+    nested AS (
+        SELECT order_id, list({'id': id, 'product_id': product_id, 'product_name': product_name, 'size': size,
+                               'temperature': temperature, 'quantity': quantity, 'unit_price': unit_price,
+                               'subtotal': subtotal, 'customizations': customizations} ORDER BY id) AS items
+        FROM lines GROUP BY order_id)
+SELECT o.id, o.order_number, o.status, CAST(coalesce(len(n.items), 0) AS INTEGER) AS items_count,
+       coalesce(n.items, []) AS items
+FROM shop_orders o LEFT JOIN nested n ON n.order_id = o.id
+"""

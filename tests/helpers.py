@@ -32,12 +32,12 @@ def norm(value):
         return value.replace(tzinfo=None).isoformat()
     if isinstance(value, dt.date):
         return value.isoformat()
+    if hasattr(value, "asDict"):
+        return tuple(sorted((k, norm(v)) for k, v in value.asDict().items()))
     if isinstance(value, (list, tuple)):
         return tuple(norm(v) for v in value)
     if isinstance(value, dict):
         return tuple(sorted((k, norm(v)) for k, v in value.items()))
-    if hasattr(value, "asDict"):
-        return tuple(norm(v) for v in value)
     return value
 
 

@@ -399,3 +399,18 @@ def test_tables_read_json_and_csv_against_declared_schema(spark, scratch):
     assert read.schema == make(spark, "products", []).schema and read.count() == 2
     with _pytest.raises(MissingColumnError):
         Tables(spark, scratch, fmt="csv").products
+
+
+def test_public_menu_matches_form_encoding_on_the_catalog(spark, sf001):
+    from urllib.parse import quote_plus
+
+    from brewlytics.sources.tables import Tables
+    products = Tables(spark, sf001).products
+    got = {r.id: r for r in search.public_menu(products).collect()}
+    rows = [r for r in products.collect() if r.is_available is True]
+    assert set(got) == {r.id for r in rows}
+    for r in rows:
+        want = r.image_url if r.image_url else search.PLACEHOLDER_IMAGE + quote_plus(r.name, safe="")
+        assert got[r.id].img == want
+    ordered = sorted(rows, key=lambda r: (r.category, r.name.lower(), r.id))
+    assert [got[r.id].position for r in ordered] == list(range(1, len(rows) + 1))

@@ -5,7 +5,7 @@ in DivideSkip, each text's lists are divided into few short ones (its rarest n-g
 rest, which is only probed by binary search for candidates met on enough short lists. Spark's shuffle merges the
 short lists; the long ones are never built, as probing a candidate's own sorted set answers the same question.
 
-Equal sets count as one. In a crowd of near copies the texts are first compared with one centre per list, and
+Equal sets count as one. In a crowd of near copies the texts are first compared with a few centres per list, and
 afterwards only texts that are still in different groups are compared, so a crowd doesn't cost all its pairs and yet
 no link between two groups is lost.
 """
@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import LongType
 
 from brewlytics.llm.components import connected_components
@@ -24,8 +24,11 @@ from brewlytics.llm.words import Runs, mix, slices, words_of
 from brewlytics.session import materialize
 
 SHORT_MATCHES = 3  # shared short lists that a candidate must have; the method's threshold less its long lists
-FREQUENT = 1 << 17  # frequent n-grams that are ranked by how many texts have them
-FREQUENT_IN_SLICE = 3
+CENTRES = 8  # texts of a list that all others on it are compared with first
+FREQUENT = 1 << 18  # frequent n-grams that are ranked by how many texts have them
+COUNTED_GRAMS = 4_000_000  # n-grams of a task that are counted together; those met REPEATED times are reported
+REPEATED = 3
+SUMMARY = ["id", "n", "code", "gram", "times"]
 
 
 def gram_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -52,22 +55,29 @@ def set_codes(text: np.ndarray, gram: np.ndarray, n_texts: int) -> tuple[np.ndar
     return size, mix(total[ends] - total[ends - size] + size.astype(np.uint64)).view(np.int64)
 
 
+def _repeated(parts: list[np.ndarray]) -> pa.RecordBatch:
+    """N-grams that several texts have, and how many."""
+    gram, times = np.unique(np.concatenate(parts or [np.zeros(0, np.uint64)]), return_counts=True)
+    gram, times = gram[times >= REPEATED], times[times >= REPEATED]
+    none = pa.nulls(len(gram), pa.int64())
+    return pa.record_batch([none, none, none, pa.array(gram.view(np.int64)), pa.array(times.astype(np.int64))], SUMMARY)
+
+
 def _summaries(n: int):
-    """Per text: id, set size and set code; per slice: its frequent n-grams and in how many texts they are."""
+    """Per text: id, set size and set code. Besides, n-grams that many texts have, and in how many they are."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen, n_seen = [], 0
         for batch in batches:
             for part in slices(batch, "text"):
                 text, gram = gram_sets(part.column("text"), n)
                 size, code = set_codes(text, gram, len(part))
-                often, times = np.unique(gram, return_counts=True)
-                often, times = often[times >= FREQUENT_IN_SLICE], times[times >= FREQUENT_IN_SLICE]
-                none, rest = pa.nulls(len(often), pa.int64()), pa.nulls(len(part), pa.int64())
-                yield pa.record_batch({
-                    "id": pa.concat_arrays([part.column("id"), none]),
-                    "n": pa.concat_arrays([pa.array(size.astype(np.int64)), none]),
-                    "code": pa.concat_arrays([pa.array(code), none]),
-                    "gram": pa.concat_arrays([rest, pa.array(often.view(np.int64))]),
-                    "times": pa.concat_arrays([rest, pa.array(times.astype(np.int64))])})
+                none = pa.nulls(len(part), pa.int64())
+                yield pa.record_batch([part.column("id"), pa.array(size.astype(np.int64)), pa.array(code), none, none], SUMMARY)
+                seen, n_seen = [*seen, gram], n_seen + len(gram)
+                if n_seen > COUNTED_GRAMS:
+                    yield _repeated(seen)
+                    seen, n_seen = [], 0
+        yield _repeated(seen)
     return run
 
 
@@ -81,8 +91,8 @@ def rare_first(gram: np.ndarray, frequent: np.ndarray, level: np.ndarray) -> np.
 
 
 def needed(size, percent: int):
-    """The least overlap of a set of this size with any set as similar as ``percent``."""
-    return -(-size * percent // 100)
+    """The least overlap of a set of this size with any set as similar as ``percent``; for arrays and columns."""
+    return F.ceil(size * percent / 100 - 1e-9) if isinstance(size, Column) else -(-size * percent // 100)
 
 
 def _short_lists(n: int, percent: int, frequent: np.ndarray, level: np.ndarray):
@@ -139,38 +149,48 @@ def _similar(pairs: DataFrame, texts: DataFrame, firsts: DataFrame, n: int, perc
     return both.where(100 * F.col("common") >= percent * (F.col("n_a") + F.col("n_b") - F.col("common"))).select("a", "b")
 
 
-def _met(pairs: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs of fitting sizes that were met on enough short lists; one row in ``pairs`` for each list."""
-    small, large = F.least("n_a", "n_b"), F.greatest("n_a", "n_b")
-    least = F.least(F.lit(SHORT_MATCHES), F.ceil(small * percent / 100))
-    return (pairs.where(100 * small >= percent * large).groupBy("a", "b", "n_a", "n_b").agg(F.count("*").alias("met"))
-            .where(F.col("met") >= least).drop("met"))
+def enough(n_a: Column, n_b: Column, percent: int) -> Column:
+    """On how many common short lists two sets of these sizes must be met to be similar.
+
+    Take the set whose short lists end first in the order of n-grams. All that these have in common with the other set
+    is met there, and its long lists can add no more than their number.
+    """
+    most = F.greatest(needed(n_a, percent), needed(n_b, percent))
+    overlap = F.ceil((n_a + n_b) * percent / (100 + percent) - 1e-9)
+    return overlap - most + F.least(F.lit(SHORT_MATCHES), most)
+
+
+def _meet(one: DataFrame, two: DataFrame, condition: str, percent: int) -> DataFrame:
+    """Pairs ``a, b, n_a, n_b`` (a < b) of texts from either table that are met on enough common lists.
+
+    ``condition`` compares a row of ``one`` and of ``two`` and must hold for one order of a pair only on each list.
+    """
+    n_a, n_b = F.col("one.n"), F.col("two.n")
+    fitting = (100 * F.least(n_a, n_b) >= percent * F.greatest(n_a, n_b)) & (F.least("one.n_lists", "two.n_lists") >= enough(n_a, n_b, percent))
+    pairs = one.alias("one").join(two.alias("two"), "gram").where(condition).where(fitting)
+    first = F.col("one.code") < F.col("two.code")
+    pick = lambda name, a, b: F.when(first, F.col(f"{a}.{name}")).otherwise(F.col(f"{b}.{name}"))
+    pairs = pairs.select(pick("code", "one", "two").alias("a"), pick("code", "two", "one").alias("b"),
+                         pick("n", "one", "two").alias("n_a"), pick("n", "two", "one").alias("n_b"))
+    return (pairs.groupBy("a", "b", "n_a", "n_b").agg(F.count("*").alias("met"))
+            .where(F.col("met") >= enough(F.col("n_a"), F.col("n_b"), percent)).drop("met"))
 
 
 def _to_centres(lists: DataFrame, percent: int) -> DataFrame:
-    """Pairs of each text with the text of its list that shares most with others."""
-    length = lists.groupBy("gram").agg(F.count("*").alias("length"))
-    weight = lists.join(length, "gram").groupBy("code").agg(F.sum("length").alias("weight"))
-    centres = (lists.join(weight, "code").groupBy("gram")
-               .agg(F.max(F.struct("weight", F.col("code").alias("b"), F.col("n").alias("n_b"))).alias("centre"))
-               .select("gram", "centre.b", "centre.n_b"))
-    return _met(lists.join(centres, "gram").where("code <> b").select(F.col("code").alias("a"), "b", F.col("n").alias("n_a"), "n_b"), percent)
+    """Pairs of each text with the texts of its lists that share most with others, one from each part of a list."""
+    centres = lists.groupBy("gram", F.pmod("code", F.lit(CENTRES))).agg(F.max(F.struct("weight", "code", "n", "n_lists")).alias("centre"))
+    return _meet(lists, centres.select("gram", "centre.*"), "one.code <> two.code", percent)
 
 
 def _between_groups(lists: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Pairs on a common list of texts that are in different groups so far."""
     lists = materialize(lists.join(groups, F.col("code") == F.col("node"), "left")
-                        .select("gram", "code", "n", F.coalesce("component", "code").alias("of")), "grouped-lists")
+                        .select("gram", "code", "n", "n_lists", F.coalesce("component", "code").alias("of")), "grouped-lists")
     largest = (lists.groupBy("gram", "of").agg(F.count("*").alias("length")).groupBy("gram")
                .agg(F.max(F.struct("length", "of")).alias("top"), F.count("*").alias("groups"))
                .where("groups > 1").select("gram", F.col("top.of").alias("top")))
     lists = lists.join(largest, "gram").withColumn("other", F.col("of") != F.col("top"))
-    one, two = lists.where("other").alias("one"), lists.alias("two")
-    pairs = one.join(two, "gram").where("one.of <> two.of AND (NOT two.other OR one.code < two.code)")
-    first = F.col("one.code") < F.col("two.code")
-    pick = lambda name, a, b: F.when(first, F.col(f"{a}.{name}")).otherwise(F.col(f"{b}.{name}"))
-    return _met(pairs.select(pick("code", "one", "two").alias("a"), pick("code", "two", "one").alias("b"),
-                             pick("n", "one", "two").alias("n_a"), pick("n", "two", "one").alias("n_b")), percent)
+    return _meet(lists.where("other"), lists, "one.of <> two.of AND (NOT two.other OR one.code < two.code)", percent)
 
 
 def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id",
@@ -195,6 +215,9 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str =
     lists = materialize(texts.mapInArrow(_short_lists(n, percent, frequent[order], level), "gram long, code long, n long"), "lists")
     shared = lists.groupBy("gram").agg(F.min("code").alias("low"), F.max("code").alias("high")).where("low <> high")
     lists = materialize(lists.join(shared, "gram", "left_semi").distinct(), "shared-lists")
+    length = lists.groupBy("gram").agg(F.count("*").alias("length"))
+    on_lists = lists.join(length, "gram").groupBy("code").agg(F.count("*").alias("n_lists"), F.sum("length").alias("weight"))
+    lists = materialize(lists.join(on_lists, "code"), "weighed-lists")
 
     firsts = sets.where("n > 0").groupBy("code").agg(F.min("id").alias("id"))
     links = materialize(_similar(materialize(_to_centres(lists, percent), "pairs"), texts, firsts, n, percent), "links")

@@ -26,7 +26,7 @@ from brewlytics.session import materialize
 SHORT_MATCHES = 3  # shared short lists that a candidate must have; the method's threshold less its long lists
 CENTRES = 8  # texts of a list that all others on it are compared with first
 FREQUENT = 1 << 18  # frequent n-grams that are ranked by how many texts have them
-COUNTED_GRAMS = 4_000_000  # n-grams of a task that are counted together; those met REPEATED times are reported
+COUNTED_GRAMS = 2_000_000  # n-grams of a task that are counted together; those met REPEATED times are reported
 REPEATED = 3
 SUMMARY = ["id", "n", "code", "gram", "times"]
 

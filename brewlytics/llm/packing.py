@@ -87,10 +87,12 @@ def _pack(tokenizer: str, end_token: int, size: int, windows: int, least: int):
             for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
                 tokens = text_encoder.ids(text.as_py()) + end
                 packer.add(doc, 0, tokens, len(tokens) // ID_BYTES)
-                if len(packer.rows) >= 2000:
+                if len(packer.rows) >= 1000:
                     yield packer.take()
+            pa.default_memory_pool().release_unused()
         packer.finish(is_open=True)
         yield packer.take()
+        text_encoder.forget()
     return run
 
 

@@ -75,12 +75,13 @@ def fit(samples: Sequence[np.ndarray], good: np.ndarray, rounds: int = 300) -> M
 def fit_on_labels(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED) -> Model:
     """Fit on up to ``most`` labelled documents, drawn by a hash of their ids.
 
-    ``labels`` has ``doc_id, quality, toxic``; good is of quality and not toxic. Rows with a null label are left out.
+    ``labels`` has ``doc_id, quality, toxic``; good is of quality and not toxic. Rows with a null label are left out. With
+    at most ``most`` pairs of an id and a label, they can be sent to all tasks instead of shuffling the texts.
     """
     known = (labels.select("doc_id", ((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("good")).where("doc_id IS NOT NULL AND good IS NOT NULL")
              .groupBy("doc_id").agg(F.min("good").alias("good")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
     listed = F.arrow_udf(lambda texts: pa.array([features(x.as_py()) for x in texts], pa.list_(pa.int32())), ArrayType(IntegerType()))
-    rows = docs.select("doc_id", "text").join(known, "doc_id").select("doc_id", "good", listed("text").alias("features")).toArrow().sort_by("doc_id")
+    rows = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").select("doc_id", "good", listed("text").alias("features")).toArrow().sort_by("doc_id")
     return fit([np.array(x) for x in rows.column("features").to_pylist()], rows.column("good").to_numpy().astype(np.float64))
 
 

@@ -7,7 +7,7 @@ import os
 
 import numpy as np
 
-MEMO_WORDS = 400_000
+MEMO_WORDS = 300_000
 
 
 class _Memo(dict):
@@ -77,6 +77,11 @@ class TextEncoder:
             return np.array([token.id for token in tokens], dtype="<u4").tobytes()
         return self._whole(before + word)
 
+    def forget(self) -> None:
+        """Free the memory of the words met so far."""
+        self._bare.clear()
+        self._spaced.clear()
+
     def ids(self, text: str | None) -> bytes:
         """The ids of one text; none for null."""
         if not text:
@@ -84,8 +89,7 @@ class TextEncoder:
         if self._mode is None or any(added in text for added in self._added):
             return self._whole(text)
         if len(self._bare) + len(self._spaced) > MEMO_WORDS:
-            self._bare.clear()
-            self._spaced.clear()
+            self.forget()
         parts = []
         try:
             for line in text.split("\n"):

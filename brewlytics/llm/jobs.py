@@ -15,6 +15,7 @@ from brewlytics.llm.small_world import nearest_by_cosine
 from brewlytics.llm.substring import remove_copied_passages
 from brewlytics.llm.token_counts import count_tokens
 from brewlytics.llm.tokens import tokenizer_path
+from brewlytics.llm.words import small_batches
 from brewlytics.session import new_work_dir
 
 CONTEXT_TOKENS = 512
@@ -73,6 +74,7 @@ def highest_products(spark: SparkSession, source: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, source: str) -> DataFrame:
     """The main text of each web page and its length in characters."""
+    small_batches(spark)
     pages = _table(spark, source, "pages").select("page_id", "url", main_text("html").alias("text"))
     return pages.withColumn("n_chars", F.length("text").cast("long"))
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import LongType
 
 from brewlytics.llm.components import connected_components
-from brewlytics.llm.words import Runs, mix, slices, words_of
+from brewlytics.llm.words import Runs, mix, slices, small_batches, words_of
 from brewlytics.session import materialize
 
 SHORT_MATCHES = 3  # shared short lists that a candidate must have; the method's threshold less its long lists
@@ -203,6 +203,7 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str =
     other. Other columns are ignored. Sets are known by 64-bit codes: among a billion different sets, the odds that
     any two share a code are below 3 %.
     """
+    small_batches(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     rows = materialize(texts.mapInArrow(_summaries(n), "id long, n long, code long, gram long, times long"), "sets")
     sets = rows.where("gram IS NULL").select("id", "n", "code")

@@ -14,6 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
 from brewlytics.llm.tokens import encoder
+from brewlytics.llm.words import small_batches
 from brewlytics.session import materialize
 
 PIECES = "doc_id long, start long, length long, tokens binary, doc_tokens long, sequence_id long, offset long, open boolean"
@@ -118,6 +119,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_token: int = 1, size: in
     ids are packed one by one; other columns are ignored. The order of documents is that of the input's partitions, so
     a task that runs again gives the same sequences.
     """
+    small_batches(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     pieces = materialize(texts.mapInArrow(_pack(tokenizer, end_token, size, windows, least_piece), PIECES), "pieces")
     group = F.floor(F.shiftright("sequence_id", 32) / TASKS_MERGED)

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType
 
+from brewlytics.llm.words import small_batches
 from brewlytics.session import materialize
 
 BUCKETS = 1 << 18
@@ -78,6 +79,7 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED)
     ``labels`` has ``doc_id, quality, toxic``; good is of quality and not toxic. Rows with a null label are left out. With
     at most ``most`` pairs of an id and a label, they can be sent to all tasks instead of shuffling the texts.
     """
+    small_batches(docs.sparkSession)
     known = (labels.select("doc_id", ((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("good")).where("doc_id IS NOT NULL AND good IS NOT NULL")
              .groupBy("doc_id").agg(F.min("good").alias("good")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
     listed = F.arrow_udf(lambda texts: pa.array([features(x.as_py()) for x in texts], pa.list_(pa.int32())), ArrayType(IntegerType()))
@@ -129,6 +131,7 @@ def judge_documents(docs: DataFrame, model: Model, host_col: str = "source", pat
     Null hosts and paths form a site of their own, null texts count as empty, and rows may repeat. Columns named like the
     added ones are replaced.
     """
+    small_batches(docs.sparkSession)
     docs = docs.drop(*{"evidence", "score"} - {host_col, path_col, text_col})
     scored = docs.select(F.col(host_col).alias("host"), F.col(path_col).alias("path"), evidence(model, text_col).alias("evidence"))
     sites = materialize(site_rates(scored), "sites")

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import StringType, StructType
 
-from brewlytics.llm.words import Runs, slices, words_of
+from brewlytics.llm.words import Runs, slices, small_batches, words_of
 from brewlytics.session import materialize
 
 
@@ -157,6 +157,7 @@ def remove_copied_passages(docs: DataFrame, window: int = 50, id_col: str = "doc
     null and have 0 words. Rows that share an id keep the passages they share with each other; a row with a null id is
     neither changed nor looked at. Other columns pass through.
     """
+    small_batches(docs.sparkSession)
     docs = docs.drop(*{"n_words", "n_removed"} - {id_col, text_col})
     body = F.xxhash64(text_col)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), body.alias("body"), F.col(text_col).alias("text"))

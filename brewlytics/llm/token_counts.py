@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import LongType
 
 from brewlytics.llm.tokens import encoder
+from brewlytics.llm.words import small_batches
 
 CACHE = "digest binary, n_tokens long, tokenizer string"
 
@@ -41,6 +42,7 @@ def count_tokens(docs: DataFrame, cache: str, tokenizer: str, text_col: str = "t
     isn't returned; other columns are, but for those named like the added ones.
     """
     spark = docs.sparkSession
+    small_batches(spark)
     with open(tokenizer, "rb") as file:
         version = hashlib.sha256(file.read()).hexdigest()
     text = F.coalesce(F.col(text_col), F.lit(""))

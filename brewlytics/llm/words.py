@@ -12,8 +12,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 SLICE_BYTES = 2_000_000
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 PIECE_BYTES = 1_000_000
 
 SPACE = np.zeros(256, dtype=bool)
@@ -63,6 +65,15 @@ class Words:
     offsets: np.ndarray  # text i is data[offsets[i]:offsets[i + 1]]
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Send whole texts to Python workers 1000 rows at a time, unless the session sets a number of its own.
+
+    Spark's default of 10,000 rows would hold tens of megabytes of text several times over in each task.
+    """
+    if spark.conf.get(BATCH_ROWS) == "10000":
+        spark.conf.set(BATCH_ROWS, "1000")
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The joined bytes of a string column and where each text starts; null texts are empty."""
     if isinstance(texts, pa.ChunkedArray):

@@ -14,6 +14,11 @@ def round_money(col: Column, to: str = MONEY_SUM) -> Column:
     return F.round(col, 2).cast(to)
 
 
+def mean_money(amount: Column) -> Column:
+    """The exact mean of amounts, to be rounded once; ``avg`` would already round it to six places."""
+    return F.try_divide(F.sum(amount).cast(MONEY_SUM), F.count(amount))
+
+
 def zero_money(to: str = MONEY_SUM) -> Column:
     return F.lit(0).cast(to)
 

@@ -18,7 +18,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from brewlytics.functions.numbers import MONEY_SUM, round_money, zero_money
+from brewlytics.functions.numbers import MONEY_SUM, mean_money, round_money, zero_money
 
 COMPLETED = "completed"
 
@@ -115,7 +115,7 @@ def customer_distribution(orders: DataFrame) -> DataFrame:
             .groupBy(kind.alias("type"))
             .agg(F.count(F.lit(1)).alias("order_count"),
                  F.sum("final_amount").cast(MONEY_SUM).alias("total_revenue"),
-                 round_money(F.avg("final_amount")).alias("avg_spent")))
+                 round_money(mean_money(F.col("final_amount"))).alias("avg_spent")))
 
 
 def order_kpis(orders: DataFrame) -> DataFrame:
@@ -129,7 +129,7 @@ def order_kpis(orders: DataFrame) -> DataFrame:
         F.count_if(done).alias("completed_orders"),
         F.count_if(status == "rejected").alias("rejected_orders"),
         F.coalesce(F.sum(F.when(done, F.col("final_amount"))), zero_money()).cast(MONEY_SUM).alias("total_revenue"),
-        F.coalesce(round_money(F.avg(F.when(done, F.col("final_amount")))), zero_money()).alias("avg_order_value"),
+        F.coalesce(round_money(mean_money(F.when(done, F.col("final_amount")))), zero_money()).alias("avg_order_value"),
     )
 
 
@@ -223,9 +223,10 @@ def order_total_audit(orders: DataFrame, items: DataFrame) -> DataFrame:
     expected = (F.when(F.col("is_student") == F.lit(True),
                        F.round(F.col("total_amount") * F.lit(STUDENT_RATE).cast("decimal(3,2)"), 2))
                 .otherwise(F.lit(0)).cast(MONEY_SUM))
+    discount = F.coalesce("discount_amount", zero_money())  # the column's default
     checks = [("total", ~F.col("total_amount").eqNullSafe(F.col("line_total"))),
-              ("discount", ~F.col("discount_amount").eqNullSafe(expected)),
-              ("final", ~F.col("final_amount").eqNullSafe(F.col("total_amount") - F.col("discount_amount")))]
+              ("discount", ~discount.eqNullSafe(expected)),
+              ("final", ~F.col("final_amount").eqNullSafe(F.col("total_amount") - discount))]
     issues = F.concat_ws(",", *[F.when(cond, F.lit(name)) for name, cond in checks])
     return (joined.select(orders["id"], "order_number", "is_student", "total_amount", "line_total", "line_count",
                           "discount_amount", expected.alias("expected_discount"), "final_amount",

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from brewlytics.operators import checkout
+from brewlytics.sources.results import save_results
 from brewlytics.sources.tables import Tables
 
 
@@ -22,9 +23,10 @@ def checkout_violations(spark: SparkSession, source: str) -> DataFrame:
     return checkout.checkout_violations(Tables(spark, source).carts)
 
 
-def checkout_carts(spark: SparkSession, source: str) -> DataFrame:
+def checkout_carts(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     t = Tables(spark, source)
-    return checkout.checkout_carts(t.carts, t.products)[0]
+    summary, orders, lines, rejects = checkout.checkout_carts(t.carts, t.products)
+    return save_results("checkout-carts", output, summary, shop_orders=orders, order_items=lines, rejects=rejects)
 
 
 _TRIM = "' ' || chr(9) || chr(10) || chr(13) || chr(0) || chr(11)"

@@ -36,8 +36,8 @@ WITH lines AS (SELECT order_id, count(*) AS line_count, CAST(sum(subtotal) AS DE
           FROM shop_orders o JOIN lines l ON l.order_id = o.id),
     f AS (SELECT *, concat_ws(',',
                 CASE WHEN total_amount IS DISTINCT FROM line_total THEN 'total' END,
-                CASE WHEN discount_amount IS DISTINCT FROM expected_discount THEN 'discount' END,
-                CASE WHEN final_amount IS DISTINCT FROM total_amount - discount_amount THEN 'final' END) AS issues
+                CASE WHEN coalesce(discount_amount, 0) IS DISTINCT FROM expected_discount THEN 'discount' END,
+                CASE WHEN final_amount IS DISTINCT FROM total_amount - coalesce(discount_amount, 0) THEN 'final' END) AS issues
           FROM j)
 SELECT id, order_number, is_student, total_amount, line_total, line_count, discount_amount, expected_discount,
        final_amount, issues

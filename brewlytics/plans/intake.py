@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from brewlytics.operators import intake
+from brewlytics.sources.results import save_results
 from brewlytics.sources.tables import Tables
 
 
@@ -13,8 +14,9 @@ def _run(spark: SparkSession, source: str):
     return intake.order_intake(t.order_payloads, t.orders.select("order_number"))
 
 
-def order_intake(spark: SparkSession, source: str) -> DataFrame:
-    return _run(spark, source)[0]
+def order_intake(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    summary, orders, lines, rejects = _run(spark, source)
+    return save_results("order-intake", output, summary, shop_orders=orders, order_items=lines, rejects=rejects)
 
 
 def ingest_orders(spark: SparkSession, source: str) -> DataFrame:

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from brewlytics.operators import lifecycle
+from brewlytics.sources.results import save_results
 from brewlytics.sources.tables import Tables
 
 
-def apply_status_changes(spark: SparkSession, source: str) -> DataFrame:
+def apply_status_changes(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     t = Tables(spark, source)
-    return lifecycle.apply_status_changes(t.orders, t.order_requests)[0]
+    summary, orders, rejects = lifecycle.apply_status_changes(t.orders, t.order_requests)
+    return save_results("apply-status-changes", output, summary, shop_orders=orders, rejects=rejects)
 
 
 def completion_events(spark: SparkSession, source: str) -> DataFrame:
@@ -23,9 +25,10 @@ def audit_transitions(spark: SparkSession, source: str) -> DataFrame:
     return lifecycle.audit_transitions(t.orders, t.order_requests)
 
 
-def delete_orders(spark: SparkSession, source: str) -> DataFrame:
+def delete_orders(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     t = Tables(spark, source)
-    return lifecycle.delete_orders(t.orders, t.items, t.order_requests)[0]
+    outcomes, orders, items = lifecycle.delete_orders(t.orders, t.items, t.order_requests)
+    return save_results("delete-orders", output, outcomes, shop_orders=orders, order_items=items)
 
 
 # Valid changes in order with the status before each (stored status for the first).

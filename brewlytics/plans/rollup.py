@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from brewlytics.operators import lifecycle, rollup
+from brewlytics.sources.results import save_results
 from brewlytics.sources.tables import Tables
 
 RANGE = ("2025-01-01", "2025-06-30")
@@ -21,8 +22,11 @@ def build_rollup(t: Tables) -> DataFrame:
     return stats
 
 
-def merge_product_stats(spark: SparkSession, source: str) -> DataFrame:
-    return build_rollup(Tables(spark, source))
+def merge_product_stats(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    t = Tables(spark, source)
+    events = lifecycle.completion_events(t.orders, t.order_requests)
+    stats, rejects = rollup.merge_product_stats(None, t.orders, t.items, t.products, events)
+    return save_results("merge-product-stats", output, stats, rejects=rejects)
 
 
 def product_stats_daily(spark: SparkSession, source: str) -> DataFrame:

@@ -148,9 +148,11 @@ def start_product_stats(requests: DataFrame, orders: DataFrame, items: DataFrame
                         out_dir: str, checkpoint: str, trigger: dict | None = None):
     """Write the stored-completion backfill once, then stream completion deltas into the rollup."""
     spark = orders.sparkSession
-    if read_if_present(spark, f"{out_dir}/base", StructType.fromDDL(ROLLUP_SCHEMA)) is None:
+    whole = read_if_present(spark, f"{out_dir}/base_written", StructType.fromDDL("id bigint"))
+    if whole is None or whole.isEmpty():  # never begun, or interrupted
         base, _ = rollup.merge_product_stats(None, orders, items, products, None)
         base.write.mode("overwrite").parquet(f"{out_dir}/base")
+        spark.range(1).write.mode("overwrite").parquet(f"{out_dir}/base_written")
     writer = (completion_deltas(requests, orders).writeStream.outputMode("update")
               .foreachBatch(lambda df, bid: rollup_batch(df, bid, orders, items, products, out_dir)))
     if trigger is None:

@@ -49,12 +49,12 @@ class Model:
 def fit(samples: Sequence[np.ndarray], good: np.ndarray, rounds: int = 300) -> Model:
     """Logistic regression on the features whose use by good and bad texts differs beyond chance.
 
-    With labels of one kind only, or none, the model has no evidence for any text.
+    With labels of one kind only, or none, nothing tells good from bad, and the model calls every text good.
     """
     n, n_good = len(good), int(good.sum())
     rate = (n_good + 1) / (n + 2)
     if not 0 < n_good < n:
-        return Model(np.zeros(BUCKETS, np.float32), float(np.log(rate / (1 - rate))), rate)
+        return Model(np.zeros(BUCKETS, np.float32), 1.0, rate)
     column = np.concatenate(samples)
     row = np.repeat(np.arange(n), [len(s) for s in samples])
     used, with_good = np.bincount(column, minlength=BUCKETS), np.bincount(column, weights=good[row], minlength=BUCKETS)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 
 import numpy as np
 
@@ -74,7 +75,7 @@ class TextEncoder:
             tokens = self._tokenizer.model.tokenize(part.translate(self._bytes))
             if stem != word:
                 tokens += self._tokenizer.model.tokenize(word[-1])
-            return np.array([token.id for token in tokens], dtype="<u4").tobytes()
+            return array("I", [token.id for token in tokens]).tobytes()
         return self._whole(before + word)
 
     def forget(self) -> None:

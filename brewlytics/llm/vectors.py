@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 SHARD_ROWS = 4096
@@ -26,7 +27,7 @@ def shard_of(n_shards: int) -> Column:
 
 def matrix(vectors: pa.ChunkedArray, kind: type) -> np.ndarray:
     """Vectors of one length as the rows of a matrix."""
-    flat = pa.compute.list_flatten(vectors).to_numpy()
+    flat = pc.list_flatten(vectors).to_numpy()
     return flat.reshape(len(vectors), -1).astype(kind)
 
 

@@ -7,7 +7,8 @@ short lists; the long ones are never built, as probing a candidate's own sorted
 
 Equal sets count as one. In a crowd of near copies the texts are first compared with a few centres per list, and
 afterwards only texts that are still in different groups are compared, so a crowd doesn't cost all its pairs and yet
-no link between two groups is lost.
+no link between two groups is lost. Each text's short lists carry a small digest of its whole set, which tells most pairs
+that can't be similar apart before their lists are counted.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ CENTRES = 8  # texts of a list that all others on it are compared with first
 FREQUENT = 1 << 18  # frequent n-grams that are ranked by how many texts have them
 COUNTED_GRAMS = 2_000_000  # n-grams of a task that are counted together; those met REPEATED times are reported
 REPEATED = 3
+MARKS = 4  # 64-bit integers in the digest of a set
 SUMMARY = ["id", "n", "code", "gram", "times"]
 
 
@@ -55,6 +57,16 @@ def set_codes(text: np.ndarray, gram: np.ndarray, n_texts: int) -> tuple[np.ndar
     return size, mix(total[ends] - total[ends - size] + size.astype(np.uint64)).view(np.int64)
 
 
+def set_marks(text: np.ndarray, gram: np.ndarray, n_texts: int) -> np.ndarray:
+    """A row of ``MARKS`` integers per text: each bit is the parity of the number of its n-grams that fall on this bit.
+
+    An n-gram that only one of two sets has changes one bit, so sets differ by at least as many n-grams as bits.
+    """
+    bits = 64 * MARKS
+    falls = np.bincount(text * bits + (gram % np.uint64(bits)).astype(np.int64), minlength=n_texts * bits)
+    return np.packbits((falls & 1).astype(np.uint8)).view(np.int64).reshape(n_texts, MARKS)
+
+
 def _repeated(parts: list[np.ndarray]) -> pa.RecordBatch:
     """N-grams that several texts have, and how many."""
     gram, times = np.unique(np.concatenate(parts or [np.zeros(0, np.uint64)]), return_counts=True)
@@ -107,10 +119,12 @@ def _short_lists(n: int, percent: int, frequent: np.ndarray, level: np.ndarray):
                 least = needed(size, percent)
                 short = size - least + np.minimum(SHORT_MATCHES, least)
                 place = np.arange(len(text)) - (np.cumsum(size) - size)[text]
+                marks = set_marks(text, gram, len(part))
                 keep = place < short[text]
                 text, key = text[keep], key[order][keep]
                 yield pa.record_batch({"gram": pa.array(key.view(np.int64)), "code": pa.array(code[text]),
-                                       "n": pa.array(size[text].astype(np.int64))})
+                                       "n": pa.array(size[text].astype(np.int64)),
+                                       "marks": pa.ListArray.from_arrays(np.arange(len(text) + 1, dtype=np.int32) * MARKS, marks[text].ravel())})
     return run
 
 
@@ -149,6 +163,11 @@ def _similar(pairs: DataFrame, texts: DataFrame, firsts: DataFrame, n: int, perc
     return both.where(100 * F.col("common") >= percent * (F.col("n_a") + F.col("n_b") - F.col("common"))).select("a", "b")
 
 
+def common(n_a: Column, n_b: Column, percent: int) -> Column:
+    """The least number of n-grams that two similar sets of these sizes share."""
+    return F.ceil((n_a + n_b) * percent / (100 + percent) - 1e-9)
+
+
 def enough(n_a: Column, n_b: Column, percent: int) -> Column:
     """On how many common short lists two sets of these sizes must be met to be similar.
 
@@ -156,8 +175,7 @@ def enough(n_a: Column, n_b: Column, percent: int) -> Column:
     is met there, and its long lists can add no more than their number.
     """
     most = F.greatest(needed(n_a, percent), needed(n_b, percent))
-    overlap = F.ceil((n_a + n_b) * percent / (100 + percent) - 1e-9)
-    return overlap - most + F.least(F.lit(SHORT_MATCHES), most)
+    return common(n_a, n_b, percent) - most + F.least(F.lit(SHORT_MATCHES), most)
 
 
 def _meet(one: DataFrame, two: DataFrame, condition: str, percent: int) -> DataFrame:
@@ -167,6 +185,8 @@ def _meet(one: DataFrame, two: DataFrame, condition: str, percent: int) -> DataF
     """
     n_a, n_b = F.col("one.n"), F.col("two.n")
     fitting = (100 * F.least(n_a, n_b) >= percent * F.greatest(n_a, n_b)) & (F.least("one.n_lists", "two.n_lists") >= enough(n_a, n_b, percent))
+    differing = sum(F.bit_count(F.col("one.marks")[i].bitwiseXOR(F.col("two.marks")[i])) for i in range(MARKS))
+    fitting &= differing <= n_a + n_b - 2 * common(n_a, n_b, percent)
     pairs = one.alias("one").join(two.alias("two"), "gram").where(condition).where(fitting)
     first = F.col("one.code") < F.col("two.code")
     pick = lambda name, a, b: F.when(first, F.col(f"{a}.{name}")).otherwise(F.col(f"{b}.{name}"))
@@ -178,14 +198,14 @@ def _meet(one: DataFrame, two: DataFrame, condition: str, percent: int) -> DataF
 
 def _to_centres(lists: DataFrame, percent: int) -> DataFrame:
     """Pairs of each text with the texts of its lists that share most with others, one from each part of a list."""
-    centres = lists.groupBy("gram", F.pmod("code", F.lit(CENTRES))).agg(F.max(F.struct("weight", "code", "n", "n_lists")).alias("centre"))
+    centres = lists.groupBy("gram", F.pmod("code", F.lit(CENTRES))).agg(F.max(F.struct("weight", "code", "n", "n_lists", "marks")).alias("centre"))
     return _meet(lists, centres.select("gram", "centre.*"), "one.code <> two.code", percent)
 
 
 def _between_groups(lists: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Pairs on a common list of texts that are in different groups so far."""
     lists = materialize(lists.join(groups, F.col("code") == F.col("node"), "left")
-                        .select("gram", "code", "n", "n_lists", F.coalesce("component", "code").alias("of")), "grouped-lists")
+                        .select("gram", "code", "n", "n_lists", "marks", F.coalesce("component", "code").alias("of")), "grouped-lists")
     largest = (lists.groupBy("gram", "of").agg(F.count("*").alias("length")).groupBy("gram")
                .agg(F.max(F.struct("length", "of")).alias("top"), F.count("*").alias("groups"))
                .where("groups > 1").select("gram", F.col("top.of").alias("top")))
@@ -213,7 +233,7 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str =
     order = np.argsort(frequent)
     level = np.log2(often["times"].to_numpy(np.float64)).astype(np.uint64)[order]
 
-    lists = materialize(texts.mapInArrow(_short_lists(n, percent, frequent[order], level), "gram long, code long, n long"), "lists")
+    lists = materialize(texts.mapInArrow(_short_lists(n, percent, frequent[order], level), "gram long, code long, n long, marks array<long>"), "lists")
     shared = lists.groupBy("gram").agg(F.min("code").alias("low"), F.max("code").alias("high")).where("low <> high")
     lists = materialize(lists.join(shared, "gram", "left_semi").distinct(), "shared-lists")
     length = lists.groupBy("gram").agg(F.count("*").alias("length"))

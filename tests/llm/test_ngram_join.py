@@ -3,9 +3,10 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
-from brewlytics.llm.ngram_join import similar_groups
+from brewlytics.llm.ngram_join import set_marks, similar_groups
 
 
 def brute_force(rows, n, percent):
@@ -60,3 +61,16 @@ def test_crowd_of_near_copies_that_differ_from_each_other(spark):
 
 def test_empty_table(spark):
     assert similar_groups(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_marks_never_differ_in_more_bits_than_sets_in_members():
+    rng = np.random.default_rng(3)
+    codes = rng.integers(0, 1 << 63, 900).astype(np.uint64)
+    sets = [np.sort(rng.choice(codes, size, replace=False)) for size in (0, 1, 40, 41, 300, 800)]
+    text = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    marks = set_marks(text, np.concatenate(sets), len(sets))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets):
+            bits = sum(int(x).bit_count() for x in (marks[i] ^ marks[j]).view(np.uint64))
+            assert bits <= len(np.setxor1d(a, b))
+    assert not (marks[0].any() or (marks[2] == marks[3]).all())

@@ -57,7 +57,7 @@ def _dec(col: Column) -> Column:
     return col.cast(BALANCE)
 
 
-def chunk_rows(movements: DataFrame, order: list[str], chunk: str = "day") -> DataFrame:
+def chunk_rows(movements: DataFrame, order: list[str], chunk: str = "day", drop_copies: bool = True) -> DataFrame:
     """Step 1: per-row running sums within each (ingredient, chunk), independent of opening balances.
 
     Adds ``_chunk``, the segment number ``_seg``, the running sum ``_S``, the
@@ -69,9 +69,10 @@ def chunk_rows(movements: DataFrame, order: list[str], chunk: str = "day") -> Da
     # inside the partitioning the windows need, without a shuffle of their own.
     rows = (movements
             .withColumn("_chunk", F.date_trunc(chunk, F.col("ts")))
-            .repartition("ingredient_id", "_chunk")
-            .dropDuplicates(["ingredient_id", "_chunk", *order])
-            .withColumn("_is_adj", (kind == ADJUSTMENT).cast("int"))
+            .repartition("ingredient_id", "_chunk"))
+    if drop_copies:
+        rows = rows.dropDuplicates(["ingredient_id", "_chunk", *order])
+    rows = (rows.withColumn("_is_adj", (kind == ADJUSTMENT).cast("int"))
             .withColumn("_step", F.when(kind == RESTOCK, amount).when(kind == DEDUCTION, -amount)
                         .otherwise(F.lit(0).cast(BALANCE))))
     in_chunk = Window.partitionBy("ingredient_id", "_chunk").orderBy(*order)
@@ -148,7 +149,8 @@ def closing_balances(openings: DataFrame, opening: DataFrame) -> DataFrame:
             .select("ingredient_id", _dec(F.coalesce(F.col("_close"), F.col("opening"))).alias("closing_quantity")))
 
 
-def replay(movements: DataFrame, opening: DataFrame, order: list[str], chunk: str = "day") -> Replay:
+def replay(movements: DataFrame, opening: DataFrame, order: list[str], chunk: str = "day",
+           drop_copies: bool = True) -> Replay:
     """Replay valid ``movements`` onto ``opening`` balances.
 
     ``movements`` needs ``ingredient_id``, ``kind`` (deduction, restock or
@@ -162,8 +164,11 @@ def replay(movements: DataFrame, opening: DataFrame, order: list[str], chunk: st
     ``quantity_change`` (the amount for deductions and restocks, the signed
     difference for adjustments) and the closing balance of every ingredient
     in ``opening`` (its opening balance when it has no movement).
+
+    Rows that agree in ingredient and ``order`` are copies of one movement and
+    count once, unless ``drop_copies`` is false.
     """
-    rows = chunk_rows(movements, order, chunk)
+    rows = chunk_rows(movements, order, chunk, drop_copies)
     openings = chunk_openings(chunk_summaries(rows, order), opening)
     return Replay(rows=rows_with_balances(rows, openings), closing=closing_balances(openings, opening))
 
@@ -224,13 +229,14 @@ def deduct_stock(ingredients: DataFrame, demand: DataFrame, chunk: str = "day")
     """Deduct completion demand from stock, never below zero, logging the requested amount.
 
     ``demand`` rows (from :func:`ingredient_demand`) apply per ingredient in
-    the completion's ``(ts, seq)`` order, then by line. Returns
+    the completion's ``(ts, seq)`` order, then by line and amount. An ingredient
+    that a recipe lists twice is deducted twice. Returns
     ``(log_rows, closing)``; demand for unknown ingredients is dropped.
     """
     known = ingredients.select(F.col("id").alias("ingredient_id"))
     rows = (demand.join(known, "ingredient_id", "left_semi")
             .withColumn("kind", F.lit(DEDUCTION)).withColumn("amount", F.col("demand")))
-    result = replay(rows, opening_balances(ingredients), ["ts", "seq", "line_id"], chunk)
+    result = replay(rows, opening_balances(ingredients), ["ts", "seq", "line_id", "demand"], chunk, drop_copies=False)
     notes = F.concat(F.lit("Order #"), F.col("order_id").cast("string"), F.lit(" completed - "),
                      F.col("product_name"))
     log = result.rows.select("seq", "line_id", "ingredient_id", "order_id", "quantity_change", "previous_quantity",

@@ -57,21 +57,49 @@ def content_kind(content: Column) -> Column:
     return F.when(webp, F.lit("webp")).otherwise(kind)
 
 
-def screen_attachments(files: DataFrame, policy: str) -> DataFrame:
-    """Accept or reject each file under ``policy``, with the first failing rule as ``reason``."""
+def failed_rule(policy: str) -> Column:
+    """The first rule of ``policy`` that a file fails, else null."""
     if policy not in POLICIES:
         raise ValueError(f"unknown attachment policy {policy!r}")
     rules = POLICIES[policy]
-    ext = extension(F.col("path"))
     kind = content_kind(F.col("content"))
     checks = {"size": (F.col("length") > MAX_BYTES, "too_large")}
     if rules["extensions"] is not None:
-        checks["extension"] = (~ext.isin(*rules["extensions"]), "extension")
+        checks["extension"] = (~extension(F.col("path")).isin(*rules["extensions"]), "extension")
     if rules["content"] is not None:
         checks["content"] = (kind.isNull() | ~kind.isin(*rules["content"]), "content")
     reason = F.lit(None).cast("string")
     for rule in reversed(rules["order"]):
         failed, label = checks[rule]
         reason = F.when(failed, F.lit(label)).otherwise(reason)
-    return files.select("path", "length", ext.alias("extension"), kind.alias("content_kind"),
-                        F.lit(policy).alias("policy"), reason.isNull().alias("accepted"), reason.alias("reason"))
+    return reason
+
+
+def _verdicts(files: DataFrame, policy: Column, reason: Column) -> DataFrame:
+    return files.select("path", "length", extension(F.col("path")).alias("extension"),
+                        content_kind(F.col("content")).alias("content_kind"), policy.alias("policy"),
+                        reason.isNull().alias("accepted"), reason.alias("reason"))
+
+
+def screen_attachments(files: DataFrame, policy: str) -> DataFrame:
+    """Accept or reject each file under ``policy``, with the first failing rule as ``reason``."""
+    return _verdicts(files, F.lit(policy), failed_rule(policy))
+
+
+def upload_policy(path: Column) -> Column:
+    """The policy of the upload form that gave a file its name."""
+    return (F.when(path.rlike(r"(^|/)payment_[^/]*$"), "payment_proof")
+            .when(path.rlike(r"(^|/)products/[^/]*$|(^|/)product_[^/]*$"), "product_image").otherwise("staff"))
+
+
+def screen_store(files: DataFrame, proofs: DataFrame, images: DataFrame) -> DataFrame:
+    """Screen every file of a store under the policy of what it is used for.
+
+    ``proofs`` and ``images`` have the names, in column ``path``, that orders and products use; a file used as both is
+    screened as both. A file that nothing uses goes by its name. Names without a file in the store have no verdict.
+    """
+    uses = (proofs.select("path", F.lit("payment_proof").alias("used_as"))
+            .union(images.select("path", F.lit("product_image").alias("used_as"))).distinct())
+    files = files.join(uses, "path", "left").withColumn("policy", F.coalesce("used_as", upload_policy(F.col("path"))))
+    reason = F.coalesce(*[F.when(F.col("policy") == name, failed_rule(name)) for name in POLICIES])
+    return _verdicts(files, F.col("policy"), reason)

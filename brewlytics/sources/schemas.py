@@ -30,6 +30,9 @@ STORED = {
         "id bigint, order_id bigint, product_id bigint, product_name string, size string, temperature string, "
         "quantity int, unit_price decimal(10,2), subtotal decimal(10,2), customizations string"
     ),
+    "attachments": (
+        "id bigint, file_name string, uploaded_at timestamp_ntz, size_bytes bigint, head string, checksum string"
+    ),
 }
 
 COMMANDS = {
@@ -80,6 +83,7 @@ REQUIRED = {
     "product_ingredients": ["id", "product_id", "ingredient_id", "quantity_needed"],
     "shop_orders": ["id", "order_number", "customer_name", "total_amount", "final_amount"],
     "order_items": ["id", "order_id", "product_id", "product_name", "quantity", "unit_price", "subtotal"],
+    "attachments": ["file_name", "size_bytes", "head"],
     "order_payloads": ["seq", "ts", "body"],
     "order_requests": ["seq", "ts", "method", "order_id"],
     "stock_movements": ["seq", "ts", "ingredient_id", "change_type", "amount"],

@@ -88,6 +88,10 @@ class Tables:
     def items(self) -> DataFrame:
         return self.read("order_items")
 
+    @cached_property
+    def attachments(self) -> DataFrame:
+        return self.read("attachments")
+
     @cached_property
     def order_payloads(self) -> DataFrame:
         return self.read("order_payloads")

@@ -56,3 +56,18 @@ def test_attachment_policies_on_real_files(spark, scratch):
     assert image["photo.webp"] == (None, "webp") and image["fake.jpg"] == ("content", None)
     staff = {r.n: r.reason for r in attachments.screen_attachments(files, "staff").withColumn("n", names).collect()}
     assert staff["scan"] is None and staff["photo.webp"] == "content"
+
+
+def test_store_is_screened_by_what_its_files_are_used_for(spark):
+    # Made-up files and names.
+    png, text = b"\x89PNG\r\n\x1a\n", b"hello"
+    big = attachments.MAX_BYTES + 1
+    files = spark.createDataFrame([("a.png", 9, png), ("b.png", 9, text), ("both.pdf", 9, b"%PDF-1.4"), ("uploads/payment_1.gif", big, b"GIF89a"),
+                                   ("uploads/products/1.png", 9, text), ("uploads/65a1.gif", 0, b"")], "path string, length long, content binary")
+    proofs = spark.createDataFrame([("a.png",), ("a.png",), ("both.pdf",), ("missing.png",), (None,), ("",)], "path string")
+    images = spark.createDataFrame([("b.png",), ("both.pdf",)], "path string")
+    rows = attachments.screen_store(files, proofs, images).collect()
+    assert sorted((r.path, r.policy, r.reason or "") for r in rows) == [
+        ("a.png", "payment_proof", ""), ("b.png", "product_image", "content"), ("both.pdf", "payment_proof", ""),
+        ("both.pdf", "product_image", "extension"), ("uploads/65a1.gif", "staff", "content"),
+        ("uploads/payment_1.gif", "payment_proof", "too_large"), ("uploads/products/1.png", "product_image", "content")]

@@ -2,40 +2,42 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
-SEGMENT_TURNS = 64
 TURN_END = "<|end|>\n"
 
 
-def rotate_perspectives(turns: DataFrame, segment_turns: int = SEGMENT_TURNS) -> DataFrame:
-    """One row per conversation, participant and segment: the dialogue with that participant as the assistant.
+def rotate_perspectives(turns: DataFrame) -> DataFrame:
+    """One row per conversation and participant: the whole dialogue with that participant as the assistant.
 
     ``turns`` has ``conv_id, turn, role, text``; every role but ``system`` is a participant. In ``text`` the
     participant's turns are headed ``assistant``, the system's ``system`` and all others ``user`` with the speaker's
     name. ``mask`` lists where the participant's own words stand, each with the mark that ends the turn, as
     ``start`` and ``length`` in characters; only these are to be learned.
 
-    A conversation is cut into segments of ``segment_turns`` turn numbers, so that one without end doesn't become one
-    row. Turns go by number, then speaker and text; a turn that was delivered twice counts once. Null texts are empty,
-    a null speaker is ``unknown``, and rows without conversation or turn are left out. Segments in which a participant
-    says nothing are left out too, as there is nothing to learn from them. Other columns are ignored.
+    Turns go by number, then speaker and text; a turn that was delivered twice counts once. Null texts are empty,
+    a null speaker is ``unknown``, and rows without conversation or turn are left out. A dialogue is one text however
+    long it is, so it has to fit a row. Other columns are ignored.
     """
     rows = (turns.where("conv_id IS NOT NULL AND turn IS NOT NULL")
-            .select("conv_id", F.col("turn").cast("long").alias("turn"), F.coalesce("role", F.lit("unknown")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-            .withColumn("segment", F.floor(F.col("turn") / segment_turns)))
-    segments = rows.groupBy("conv_id", "segment").agg(F.array_sort(F.collect_set(F.struct("turn", "role", "text"))).alias("said"))
+            .select("conv_id", F.col("turn").cast("long").alias("turn"), F.coalesce("role", F.lit("unknown")).alias("role"), F.coalesce("text", F.lit("")).alias("text")))
+    in_order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
+    same = F.lag("turn").over(in_order).eqNullSafe(F.col("turn")) & F.lag("role").over(in_order).eqNullSafe(F.col("role")) & F.lag("text").over(in_order).eqNullSafe(F.col("text"))
+    rows = rows.withColumn("again", same).where("NOT again")
+
+    # Where each turn's words end if nobody is the assistant; a participant's own heads then shift them by a fixed length.
+    name = F.when(F.col("role") == "system", F.col("role")).otherwise(F.concat(F.lit("user "), "role"))
+    rows = rows.withColumn("head", F.concat(F.lit("<|"), name, F.lit("|>\n"))).withColumn("body", F.concat("text", F.lit(TURN_END)))
+    size = (F.length("head") + F.length("body")).cast("long")
+    rows = rows.withColumn("stop", F.sum(size).over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    talks = rows.groupBy("conv_id").agg(F.array_sort(F.collect_list(F.struct("stop", "role", "head", "body"))).alias("said"))
     speakers = F.array_sort(F.filter(F.array_distinct("said.role"), lambda role: role != "system"))
-    segments = segments.withColumn("participant", F.explode(speakers))
+    talks = talks.withColumn("participant", F.explode(speakers))
 
     mine = lambda turn: turn["role"] == F.col("participant")
-    head = lambda turn: F.when(mine(turn), F.lit("assistant")).when(turn["role"] == "system", F.lit("system")).otherwise(F.concat(F.lit("user "), turn["role"]))
-    parts = F.transform("said", lambda turn: F.struct(
-        F.concat(F.lit("<|"), head(turn), F.lit("|>\n")).alias("head"), F.concat(turn["text"], F.lit(TURN_END)).alias("body"), mine(turn).alias("mine")))
-    start = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<struct<start: int, length: int>>)").alias("mask"))
-    spans = F.aggregate("parts", start, lambda done, part: F.struct(
-        (done["at"] + F.length(part["head"]) + F.length(part["body"])).alias("at"),
-        F.when(part["mine"], F.array_append(done["mask"], F.struct((done["at"] + F.length(part["head"])).alias("start"), F.length(part["body"]).alias("length"))))
-        .otherwise(done["mask"]).alias("mask")))
-    text = F.array_join(F.transform("parts", lambda part: F.concat(part["head"], part["body"])), "")
-    return segments.withColumn("parts", parts).select("conv_id", "participant", "segment", text.alias("text"), spans["mask"].alias("mask"))
+    own_head = F.lit("<|assistant|>\n")
+    text = F.array_join(F.transform("said", lambda turn: F.concat(F.when(mine(turn), own_head).otherwise(turn["head"]), turn["body"])), "")
+    mask = F.transform(F.filter("said", mine), lambda turn, i: F.struct(
+        (turn["stop"] - F.length(turn["body"]) + (i + 1) * (F.length(own_head) - F.length(turn["head"]))).cast("int").alias("start"),
+        F.length(turn["body"]).alias("length")))
+    return talks.select("conv_id", "participant", text.alias("text"), mask.alias("mask"))

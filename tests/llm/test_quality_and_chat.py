@@ -38,7 +38,17 @@ def test_each_participant_is_the_assistant_once(spark):
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", "Hello Ann"), (1, 2, "bob", "Hello Ann"), (1, 3, "ann", None), (1, 70, "cy", "Late"),
              (2, 0, None, "?"), (None, 0, "ann", "x"), (3, None, "ann", "x")]
     rows = rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
-    said = {(r.conv_id, r.participant, r.segment): [r.text[m.start:m.start + m.length] for m in r["mask"]] for r in rows}
-    assert said == {(1, "ann", 0): ["Hi<|end|>\n", "<|end|>\n"], (1, "bob", 0): ["Hello Ann<|end|>\n"], (1, "cy", 1): ["Late<|end|>\n"], (2, "unknown", 0): ["?<|end|>\n"]}
+    said = {(r.conv_id, r.participant): [r.text[m.start:m.start + m.length] for m in r["mask"]] for r in rows}
+    assert said == {(1, "ann"): ["Hi<|end|>\n", "<|end|>\n"], (1, "bob"): ["Hello Ann<|end|>\n"], (1, "cy"): ["Late<|end|>\n"], (2, "unknown"): ["?<|end|>\n"]}
     text = next(r.text for r in rows if r.participant == "bob")
-    assert text == "<|system|>\nBe kind.<|end|>\n<|user ann|>\nHi<|end|>\n<|assistant|>\nHello Ann<|end|>\n<|user ann|>\n<|end|>\n"
+    assert text == "<|system|>\nBe kind.<|end|>\n<|user ann|>\nHi<|end|>\n<|assistant|>\nHello Ann<|end|>\n<|user ann|>\n<|end|>\n<|user cy|>\nLate<|end|>\n"
+
+
+def test_long_dialogues_with_gaps_are_whole_for_everyone(spark):
+    turns = [(0, "system", "Be kind."), *((50 * i, "ann" if i % 3 else "bob", f"Turn {i}") for i in range(1, 200)), (20000, "cy", "Bye")]
+    rows = rotate_perspectives(spark.createDataFrame([(1, *turn) for turn in turns], "conv_id long, turn long, role string, text string")).collect()
+    assert sorted(r.participant for r in rows) == ["ann", "bob", "cy"]
+    for r in rows:
+        heads = {"system": "system", r.participant: "assistant"}
+        assert r.text == "".join(f"<|{heads.get(role, 'user ' + role)}|>\n{text}<|end|>\n" for _, role, text in turns)
+        assert [r.text[m.start:m.start + m.length] for m in r["mask"]] == [f"{text}<|end|>\n" for _, role, text in turns if role == r.participant]

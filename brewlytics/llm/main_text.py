@@ -9,14 +9,17 @@ from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark.sql import Column, functions as F
 from pyspark.sql.types import StringType
 
-# Elements whose content isn't text of the page.
-HIDDEN = "script|style|noscript|template|textarea|select|title|svg|iframe|object|canvas|math|button"
+# Elements whose content isn't text of the page. Those of RAW have no tags inside and, if never closed, go on to its end.
+RAW = "script|style|textarea|title"
+HIDDEN = set("noscript template select svg iframe object canvas math button".split())
 # Elements that begin and end a block.
 BLOCKS = set("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer
 form h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol option p pre section summary table tbody td tfoot th
@@ -41,7 +44,8 @@ su sus también te un una uno y ya yo""".split())
 SHORT, LONG = 70, 200  # characters
 LINKED, SOME_STOP_WORDS, MANY_STOP_WORDS = 0.33, 0.20, 0.30
 
-PIECE = re.compile(rf"""(?P<gone><!--.*?(?:-->|\Z)|<(?P<hidden>{HIDDEN})\b(?:[^>"']|"[^"]*"|'[^']*')*+>.*?(?:</(?P=hidden)\s*>|\Z)|<[!?][^>]*>)
+PIECE = re.compile(rf"""(?P<gone><!--.*?(?:-->|\Z)|<(?:title|style)(?=[\s/])(?:[^>"']|"[^"]*"|'[^']*')*+(?<=/)>
+|<(?P<raw>{RAW})(?=[\s/>])(?:[^>"']|"[^"]*"|'[^']*')*+>.*?(?:</(?P=raw)\s*>|\Z)|<[!?][^>]*>)
 |<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<more>(?:[^>"']|"[^"]*"|'[^']*')*+)(?:>|\Z)|(?P<text>[^<]+|<)""", re.S | re.I | re.X)
 ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 BLANKS = re.compile(r"\s+")
@@ -75,18 +79,36 @@ def _part_label(tag: str, attributes: str, around: bool | None) -> bool | None:
     return around
 
 
+def _visible(page: str) -> Iterator[re.Match]:
+    """The page's tags and texts outside hidden elements. Of one that is never closed, only the tag is hidden."""
+    pieces = [piece for piece in PIECE.finditer(page) if not piece["gone"]]
+    opened, ends = defaultdict(list), {}
+    for i, piece in enumerate(pieces):
+        if piece["tag"] and (tag := piece["tag"].lower()) in HIDDEN:
+            if not piece["close"]:
+                if not (tag in ("svg", "math") and piece["more"].endswith("/")):
+                    opened[tag].append(i)
+            elif opened[tag]:
+                ends[opened[tag].pop()] = i
+    i = 0
+    while i < len(pieces):
+        if i in ends:
+            i = ends[i]
+        else:
+            yield pieces[i]
+        i += 1
+
+
 def split_blocks(page: str) -> list[Block]:
     """The page's blocks with text, in order. Tags that are never closed end with the element around them."""
     parts: list[tuple[str, bool | None]] = []
     blocks, links, lists = [Block(None, False)], 0, 0
-    for piece in PIECE.finditer(page):
+    for piece in _visible(page):
         if text := piece["text"]:
             text = html.unescape(text) if "&" in text else text
             blocks[-1].pieces.append(text)
             blocks[-1].linked += len(BLANKS.sub("", text)) if links else 0
             continue
-        if piece["gone"]:
-            continue
         tag = piece["tag"].lower()
         if tag == "a":
             links = 0 if piece["close"] else 1

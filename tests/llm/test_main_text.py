@@ -24,3 +24,10 @@ def test_odd_pages(spark):
     pages = [(1, None), (2, ""), (3, "plain"), (4, "<p>cut &am"), (5, "<p a='<b>'>x</p><script>never closed"), (6, "< 5 <"), (7, "<!-- open"), (8, "<nav>only</nav>")]
     rows = spark.createDataFrame(pages, "page_id long, html string").select("page_id", main_text("html").alias("text"))
     assert dict(map(tuple, rows.collect())) == {1: "", 2: "", 3: "plain", 4: "cut &am", 5: "x", 6: "< 5 <", 7: "", 8: ""}
+
+
+def test_hidden_elements_without_an_end_tag_hide_no_text():
+    for tag in ('<svg class="i" />', '<svg-icon name="x"></svg-icon>', "<button-group>", "<svg>", "<button>", "<noscript>", "<svg><title/></svg>"):
+        assert extract(f"<article><p>Before {tag}after</p><p>{LONG}</p><svg><text>no</text></svg><button>no</button></article>").split("\n") == [
+            "Before after", " ".join(LONG.split())], tag
+    assert extract("<article><p>a<svg><svg><text>no</text></svg>no</svg>b</p><script>never closed <p>no</p></article>") == "ab"

@@ -1,8 +1,8 @@
 """The main text of web pages, by rules on their blocks in two passes.
 
-The first pass decides what it can: parts of the page that name themselves (a menu, a footer, an article) decide for
-the blocks inside, and other blocks go by their length and the density of links and stop words. Short blocks on which
-these rules say nothing then take the label of the nearest decided neighbours.
+The first pass decides what it can: a menu or footer is clutter, and all other blocks go by their length and the density
+of links and stop words. Blocks on which these rules say nothing then take the label of the nearest decided neighbours.
+That a block is in an article counts in its favour in both passes, but drops nothing outside.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ form h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol option p p
 thead tr ul""".split())
 CLUTTER = set("nav footer aside form menu dialog header".split())
 CONTENT = set("article main".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 CLUTTER_ROLES = set("navigation banner complementary contentinfo search dialog alert alertdialog menu menubar".split())
 # Words that class and id attributes use for parts beside the main text.
@@ -42,21 +43,26 @@ mit nach nicht noch nur oder sein sich sie sind so um und uns von vor war wie wi
 al como con del el ella ellos era es esta este fue ha hay la las lo los más me mi muy no nos o para pero por que se ser si sin
 su sus también te un una uno y ya yo""".split())
 SHORT, LONG = 70, 200  # characters
-LINKED, SOME_STOP_WORDS, MANY_STOP_WORDS = 0.33, 0.20, 0.30
+LINKED, ALL_LINKED, SOME_STOP_WORDS, MANY_STOP_WORDS = 0.33, 0.80, 0.20, 0.30
 
 PIECE = re.compile(rf"""(?P<gone><!--.*?(?:-->|\Z)|<(?:title|style)(?=[\s/])(?:[^>"']|"[^"]*"|'[^']*')*+(?<=/)>
 |<(?P<raw>{RAW})(?=[\s/>])(?:[^>"']|"[^"]*"|'[^']*')*+>.*?(?:</(?P=raw)\s*>|\Z)|<[!?][^>]*>)
 |<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<more>(?:[^>"']|"[^"]*"|'[^']*')*+)(?:>|\Z)|(?P<text>[^<]+|<)""", re.S | re.I | re.X)
 ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 BLANKS = re.compile(r"\s+")
+WORD = re.compile(r"[^\W_]+")
 
 
 @dataclass
 class Block:
-    """A run of text without a block's tag inside. ``part``: whether a part of the page around it decides."""
+    """A run of text without a block's tag inside.
+
+    ``part``: whether it is in an article (True) or in clutter (False); ``article``: the number of the innermost one, or 0.
+    """
 
     part: bool | None
-    in_list: bool
+    article: int = 0
+    heading: bool = False
     pieces: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
@@ -101,8 +107,8 @@ def _visible(page: str) -> Iterator[re.Match]:
 
 def split_blocks(page: str) -> list[Block]:
     """The page's blocks with text, in order. Tags that are never closed end with the element around them."""
-    parts: list[tuple[str, bool | None]] = []
-    blocks, links, lists = [Block(None, False)], 0, 0
+    parts: list[tuple[str, bool | None, int]] = []
+    blocks, links, articles = [Block(None)], 0, 0
     for piece in _visible(page):
         if text := piece["text"]:
             text = html.unescape(text) if "&" in text else text
@@ -124,37 +130,51 @@ def split_blocks(page: str) -> list[Block]:
                     around = parts[-2][1] if len(parts) > 1 else None
                     parts.pop()
                 label = around if tag in ("html", "body", "head") else _part_label(tag, piece["more"], around)
-                parts.append((tag, label))
-            lists = any(name in ("ul", "ol", "menu") for name, _ in parts)
-            blocks.append(Block(parts[-1][1] if parts else None, lists))
+                articles += tag in CONTENT
+                parts.append((tag, label, articles if tag in CONTENT else parts[-1][2] if parts else 0))
+            blocks.append(Block(*parts[-1][1:], parts[-1][0] in HEADINGS) if parts else Block(None))
     for block in blocks:
         block.text = BLANKS.sub(" ", "".join(block.pieces)).strip()
     return [block for block in blocks if block.text]
 
 
-def first_pass(block: Block, has_content_part: bool) -> bool | None:
-    """Main text, clutter, or None for a short block that the rules don't decide."""
-    if block.part is False or has_content_part and block.part is None:
-        return False
-    if block.in_list and block.link_density > 0.8:
+def stop_word_density(text: str) -> float:
+    words = WORD.findall(text.lower())
+    return sum(word in STOP_WORDS for word in words) / max(1, len(words))
+
+
+def first_pass(block: Block) -> bool | None:
+    """Main text, clutter, or None for a block that the rules don't decide."""
+    if block.part is False:
         return False
-    if block.part:
-        return True
     if block.link_density > LINKED:
-        return False
+        return None if block.part and (block.heading or block.link_density <= ALL_LINKED) else False
     if len(block.text) < SHORT:
         return None
-    words = block.text.lower().split()
-    density = sum(word.strip(".,;:!?\"'()") in STOP_WORDS for word in words) / len(words)
-    if density >= MANY_STOP_WORDS or density >= SOME_STOP_WORDS and len(block.text) >= LONG:
+    density = stop_word_density(block.text)
+    if density >= MANY_STOP_WORDS or density >= SOME_STOP_WORDS and (block.part or len(block.text) >= LONG):
         return True
-    return None if density >= SOME_STOP_WORDS else False
+    return None if block.part or density >= SOME_STOP_WORDS else False
 
 
-def second_pass(labels: list[bool | None]) -> list[bool]:
+def _settle_articles(blocks: list[Block], labels: list[bool | None]) -> list[bool | None]:
+    """Keep the undecided blocks of articles in which no block is known as main text, but not of mere teasers.
+
+    Such articles are in a language whose stop words aren't known, or have short lines only. They count if they have the
+    length of a text, or if nothing else on the page is main text.
+    """
+    open_text = defaultdict(int)
+    for block, label in zip(blocks, labels):
+        open_text[block.article] += len(block.text) if label is None else 0
+    known = {block.article for block, label in zip(blocks, labels) if label}
+    kept = {article for article, size in open_text.items() if article and article not in known and (size >= LONG or not known)}
+    return [True if label is None and block.article in kept else label for block, label in zip(blocks, labels)]
+
+
+def second_pass(labels: list[bool | None], in_article: bool = False) -> list[bool]:
     """Give undecided blocks the label of the nearest decided one; of two as near, main text only if both are.
 
-    Where no block is decided, all are kept.
+    In an article it is enough that the nearest before or after is main text. Where no block is decided, all are kept.
     """
     def nearest(order):
         last, out = None, {}
@@ -166,17 +186,30 @@ def second_pass(labels: list[bool | None]) -> list[bool]:
 
     def inherit(i: int) -> bool:
         near = [j for j in (before[i], after[i]) if j is not None]
+        if in_article:
+            return any(labels[j] for j in near)
         distance = min((abs(i - j) for j in near), default=0)
         return all(labels[j] for j in near if abs(i - j) == distance)
     return [inherit(i) if label is None else label for i, label in enumerate(labels)]
 
 
+def classify(blocks: list[Block]) -> list[bool]:
+    """Which blocks are main text. Those of an article with main text have only each other as neighbours."""
+    labels = _settle_articles(blocks, [first_pass(block) for block in blocks])
+    members = defaultdict(list)
+    for i, block in enumerate(blocks):
+        members[block.article].append(i)
+    for article, inside in members.items():
+        if article and any(labels[i] for i in inside):
+            for i, label in zip(inside, second_pass([labels[i] for i in inside], in_article=True)):
+                labels[i] = label
+    return second_pass(labels)
+
+
 def extract(page: str | None) -> str:
     """The main text of one page, a line for each block; empty for null, for no text and where all is clutter."""
     blocks = split_blocks(page or "")
-    has_content_part = any(block.part for block in blocks)
-    keep = second_pass([first_pass(block, has_content_part) for block in blocks])
-    return "\n".join(block.text for block, kept in zip(blocks, keep) if kept)
+    return "\n".join(block.text for block, kept in zip(blocks, classify(blocks)) if kept)
 
 
 def main_text(page: Column | str) -> Column:

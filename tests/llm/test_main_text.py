@@ -31,3 +31,13 @@ def test_hidden_elements_without_an_end_tag_hide_no_text():
         assert extract(f"<article><p>Before {tag}after</p><p>{LONG}</p><svg><text>no</text></svg><button>no</button></article>").split("\n") == [
             "Before after", " ".join(LONG.split())], tag
     assert extract("<article><p>a<svg><svg><text>no</text></svg>no</svg>b</p><script>never closed <p>no</p></article>") == "ab"
+
+
+def test_articles_are_evidence_only():
+    text = " ".join(LONG.split())
+    teaser = '<footer>End</footer><article><h3><a href="/o">Other</a></h3><p><a href="/o">Read on</a></p></article><footer>End</footer>'
+    assert extract(f"<nav>Menu</nav><div>{LONG}</div><div>{LONG}</div>{teaser}") == f"{text}\n{text}"
+    advert = '<div><a href="/buy">Cheap shoes, only today</a></div>'
+    assert extract(f'<article><h1><a href="/">Title</a></h1><p>{LONG}</p>{advert}<p>Short.</p><p>{LONG}</p></article>') == f"Title\n{text}\nShort.\n{text}"
+    unknown = "Żółw idzie powoli przez ogród. " * 9
+    assert extract(f"<div>{LONG}</div><nav>Menu</nav><article><p>{unknown}</p><p>Koniec</p></article>") == f"{text}\n{unknown.strip()}\nKoniec"

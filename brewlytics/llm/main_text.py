@@ -24,15 +24,17 @@ HIDDEN = set("noscript template select svg iframe object canvas math button".spl
 BLOCKS = set("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer
 form h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol option p pre section summary table tbody td tfoot th
 thead tr ul""".split())
-CLUTTER = set("nav footer aside form menu dialog header".split())
+CLUTTER = set("nav footer aside menu dialog header".split())
 CONTENT = set("article main".split())
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 CLUTTER_ROLES = set("navigation banner complementary contentinfo search dialog alert alertdialog menu menubar".split())
-# Words that class and id attributes use for parts beside the main text.
+# Words that class and id attributes use for parts beside the main text, but also for the layout around it.
 CLUTTER_NAMES = re.compile(r"""(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|popup|modal|newsletter|
 subscri\w+|nav\w*|menu|breadcrumbs?|pagination|sidebar|toolbar|widget|footer|masthead|comments?|comment-?list|replies|respond|disqus\w*|
 share|sharing|social|related|recommended|login|signup)(?:$|[\s_-])""", re.I | re.X)
+# Whole names of parts with readers' comments: these are texts too, so their length and words say nothing.
+COMMENT_NAMES = re.compile(r"(?:^|\s)(?:comments?|comments?-?(?:list|area|section|wrap|wrapper|body|content)|post-comments|replies|respond|disqus\w*)(?:$|\s)", re.I)
 STOP_WORDS = frozenset("""a about after all also an and are as at be been but by can for from had has have he her his i if in into is it
 its more my no not of on one or our she so than that the their them there they this to was we were what when which who will
 with would you your
@@ -42,7 +44,7 @@ aber als am auf aus bei bin bis da das dass dem den der des die ein eine einem e
 mit nach nicht noch nur oder sein sich sie sind so um und uns von vor war wie wir zu zum zur
 al como con del el ella ellos era es esta este fue ha hay la las lo los más me mi muy no nos o para pero por que se ser si sin
 su sus también te un una uno y ya yo""".split())
-SHORT, LONG = 70, 200  # characters
+SHORT, LONG, SMALL_PART = 70, 200, 500  # characters
 LINKED, ALL_LINKED, SOME_STOP_WORDS, MANY_STOP_WORDS = 0.33, 0.80, 0.20, 0.30
 
 PIECE = re.compile(rf"""(?P<gone><!--.*?(?:-->|\Z)|<(?:title|style)(?=[\s/])(?:[^>"']|"[^"]*"|'[^']*')*+(?<=/)>
@@ -53,6 +55,37 @@ BLANKS = re.compile(r"\s+")
 WORD = re.compile(r"[^\W_]+")
 
 
+@dataclass
+class NamedPart:
+    """An element whose names are those of clutter. They count if it is small or mostly links and has no article inside."""
+
+    around: NamedPart | None
+    comments: bool
+    size: int = 0
+    linked: int = 0
+    has_article: bool = False
+
+    @property
+    def is_clutter(self) -> bool:
+        return not self.has_article and (self.comments or self.size < SMALL_PART or self.linked > LINKED * self.size)
+
+
+@dataclass
+class Part:
+    """An open element: its tag, and what it says about the blocks inside."""
+
+    tag: str
+    label: bool | None = None
+    article: int = 0
+    named: NamedPart | None = None
+
+
+def enclosing(named: NamedPart | None) -> Iterator[NamedPart]:
+    while named:
+        yield named
+        named = named.around
+
+
 @dataclass
 class Block:
     """A run of text without a block's tag inside.
@@ -62,6 +95,7 @@ class Block:
 
     part: bool | None
     article: int = 0
+    named: NamedPart | None = None
     heading: bool = False
     pieces: list[str] = field(default_factory=list)
     linked: int = 0
@@ -72,17 +106,24 @@ class Block:
         return self.linked / max(1, len(self.text))
 
 
-def _part_label(tag: str, attributes: str, around: bool | None) -> bool | None:
-    """Whether an element holds main text (True), clutter (False) or leaves it open (None)."""
-    named = {name.lower(): a or b or c for name, a, b, c in ATTRIBUTE.findall(attributes)}
-    names = f"{named.get('class', '')} {named.get('id', '')}"
-    if around is False or named.get("role", "").lower() in CLUTTER_ROLES or CLUTTER_NAMES.search(names):
-        return False
-    if tag in CONTENT:
-        return True
-    if tag in CLUTTER and not (tag == "header" and around):  # an article's own header has its title
-        return False
-    return around
+def _open_part(tag: str, attributes: str, around: Part, articles: int) -> Part:
+    """The part that a tag opens; ``articles`` is the number of articles before it."""
+    if tag in ("html", "body", "head"):
+        return Part(tag, around.label, around.article, around.named)
+    given = {name.lower(): a or b or c for name, a, b, c in ATTRIBUTE.findall(attributes)}
+    names = [given.get("class", ""), given.get("id", "")]
+    comments = tag != "main" and any(COMMENT_NAMES.search(name) for name in names)
+    if around.label is False or given.get("role", "").lower() in CLUTTER_ROLES:
+        return Part(tag, False, around.article, around.named)
+    if tag in CONTENT and not comments:
+        for named in enclosing(around.named):
+            named.has_article |= tag == "main" or not named.comments or not around.article
+        return Part(tag, True, articles + 1, around.named)
+    if tag in CLUTTER and not (tag == "header" and around.label):  # an article's own header has its title
+        return Part(tag, False, around.article, around.named)
+    if comments or tag == "form" or any(CLUTTER_NAMES.search(name) for name in names):
+        return Part(tag, around.label, around.article, NamedPart(around.named, comments))
+    return Part(tag, around.label, around.article, around.named)
 
 
 def _visible(page: str) -> Iterator[re.Match]:
@@ -107,8 +148,7 @@ def _visible(page: str) -> Iterator[re.Match]:
 
 def split_blocks(page: str) -> list[Block]:
     """The page's blocks with text, in order. Tags that are never closed end with the element around them."""
-    parts: list[tuple[str, bool | None, int]] = []
-    blocks, links, articles = [Block(None)], 0, 0
+    parts, blocks, links, articles = [Part("")], [Block(None)], 0, 0
     for piece in _visible(page):
         if text := piece["text"]:
             text = html.unescape(text) if "&" in text else text
@@ -122,19 +162,20 @@ def split_blocks(page: str) -> list[Block]:
             blocks[-1].pieces.append(" ")
         elif tag in BLOCKS:
             if piece["close"]:
-                at = next((i for i in range(len(parts) - 1, -1, -1) if parts[i][0] == tag), None)
+                at = next((i for i in range(len(parts) - 1, 0, -1) if parts[i].tag == tag), None)
                 parts = parts if at is None else parts[:at]
             elif tag not in EMPTY:
-                around = parts[-1][1] if parts else None
-                if tag in ("p", "li", "td", "th", "tr", "dd", "dt", "option") and parts and parts[-1][0] == tag:
-                    around = parts[-2][1] if len(parts) > 1 else None
+                if tag in ("p", "li", "td", "th", "tr", "dd", "dt", "option") and parts[-1].tag == tag:
                     parts.pop()
-                label = around if tag in ("html", "body", "head") else _part_label(tag, piece["more"], around)
-                articles += tag in CONTENT
-                parts.append((tag, label, articles if tag in CONTENT else parts[-1][2] if parts else 0))
-            blocks.append(Block(*parts[-1][1:], parts[-1][0] in HEADINGS) if parts else Block(None))
+                parts.append(_open_part(tag, piece["more"], parts[-1], articles))
+                articles = max(articles, parts[-1].article)
+            inner = parts[-1]
+            blocks.append(Block(inner.label, inner.article, inner.named, inner.tag in HEADINGS))
     for block in blocks:
         block.text = BLANKS.sub(" ", "".join(block.pieces)).strip()
+        for named in enclosing(block.named):
+            named.size += len(block.text)
+            named.linked += block.linked
     return [block for block in blocks if block.text]
 
 
@@ -147,11 +188,14 @@ def first_pass(block: Block) -> bool | None:
     """Main text, clutter, or None for a block that the rules don't decide."""
     if block.part is False:
         return False
+    density = stop_word_density(block.text)
+    is_text = len(block.text) >= LONG and density >= MANY_STOP_WORDS and block.link_density <= LINKED
+    if any(named.is_clutter and (named.comments or not is_text) for named in enclosing(block.named)):
+        return False
     if block.link_density > LINKED:
         return None if block.part and (block.heading or block.link_density <= ALL_LINKED) else False
     if len(block.text) < SHORT:
         return None
-    density = stop_word_density(block.text)
     if density >= MANY_STOP_WORDS or density >= SOME_STOP_WORDS and (block.part or len(block.text) >= LONG):
         return True
     return None if block.part or density >= SOME_STOP_WORDS else False

@@ -41,3 +41,13 @@ def test_articles_are_evidence_only():
     assert extract(f'<article><h1><a href="/">Title</a></h1><p>{LONG}</p>{advert}<p>Short.</p><p>{LONG}</p></article>') == f"Title\n{text}\nShort.\n{text}"
     unknown = "Żółw idzie powoli przez ogród. " * 9
     assert extract(f"<div>{LONG}</div><nav>Menu</nav><article><p>{unknown}</p><p>Koniec</p></article>") == f"{text}\n{unknown.strip()}\nKoniec"
+
+
+def test_layout_names_around_the_main_text_drop_nothing():
+    text = " ".join(LONG.split())
+    for name in ("content-sidebar-wrap", "layout has-sidebar", "comments-open", "comments"):
+        assert extract(f'<div class="{name}"><article class="post category-social"><h1>Title</h1><p>{LONG}</p></article></div>') == f"Title\n{text}", name
+    assert extract(f'<div class="content-sidebar-wrap"><h1>Title</h1><p>{LONG}</p><p>{LONG}</p><p>{LONG}</p></div>') == f"Title\n{text}\n{text}\n{text}"
+    assert extract(f'<div id="has-sidebar"><p>{LONG}</p></div><div class="sidebar">Subscribe</div>') == text
+    replies = f'<div id="comments"><article class="comment"><p>{LONG}</p></article></div>'
+    assert extract(f"<article><p>{LONG}</p>{replies}</article>{replies}") == text

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from brewlytics.operators import checkout
-from brewlytics.sources.results import save_results
+from brewlytics.sources.results import save_results, stored_table
 from brewlytics.sources.tables import Tables
 
 
@@ -24,9 +24,13 @@ def checkout_violations(spark: SparkSession, source: str) -> DataFrame:
 
 
 def checkout_carts(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Check out the carts that no earlier run into ``output`` has."""
     t = Tables(spark, source)
-    summary, orders, lines, rejects = checkout.checkout_carts(t.carts, t.products)
-    return save_results("checkout-carts", output, summary, shop_orders=orders, order_items=lines, rejects=rejects)
+    carts, done = t.carts, stored_table(spark, output, "result", adds=True)
+    if done is not None:
+        carts = carts.join(done.select("cart_id"), "cart_id", "left_anti")
+    summary, orders, lines, rejects = checkout.checkout_carts(carts, t.products)
+    return save_results("checkout-carts", output, summary, adds=True, shop_orders=orders, order_items=lines, rejects=rejects)
 
 
 _TRIM = "' ' || chr(9) || chr(10) || chr(13) || chr(0) || chr(11)"

@@ -5,18 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from brewlytics.operators import intake
-from brewlytics.sources.results import save_results
+from brewlytics.sources.results import save_results, stored_table
 from brewlytics.sources.tables import Tables
 
 
-def _run(spark: SparkSession, source: str):
-    t = Tables(spark, source)
-    return intake.order_intake(t.order_payloads, t.orders.select("order_number"))
-
-
 def order_intake(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    summary, orders, lines, rejects = _run(spark, source)
-    return save_results("order-intake", output, summary, shop_orders=orders, order_items=lines, rejects=rejects)
+    """Take in the requests that no earlier run into ``output`` has, and number their orders after those stored there."""
+    t = Tables(spark, source)
+    payloads, numbers = t.order_payloads, t.orders.select("order_number")
+    if (done := stored_table(spark, output, "result", adds=True)) is not None:
+        payloads = payloads.join(done.select("seq"), "seq", "left_anti")
+        numbers = numbers.union(done.where("accepted").select("order_number"))
+    summary, orders, lines, rejects = intake.order_intake(payloads, numbers)
+    return save_results("order-intake", output, summary, adds=True, shop_orders=orders, order_items=lines, rejects=rejects)
 
 
 def ingest_orders(spark: SparkSession, source: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from brewlytics.operators import intake, sales
 from brewlytics.plans import catalog, checkout, lifecycle, rollup, stock_ledger
 from brewlytics.plans import intake as intake_jobs
+from brewlytics.sources.results import stored_table
 from brewlytics.sources.tables import Tables
 from tests.helpers import rows_of
 
@@ -45,6 +46,36 @@ def test_job_stores_its_tables_once(spark, sf0001, scratch, job, tables):
     assert sizes == {name: spark.read.parquet(f"{scratch}/{name}").count() for name in tables}
 
 
+def _with_rows_of(spark, source, folder, name, condition):
+    """A folder with the tables of ``source``, and only some rows of one of them."""
+    os.makedirs(folder)
+    for file in os.listdir(source):
+        if file != f"{name}.parquet":
+            os.symlink(f"{source}/{file}", f"{folder}/{file}")
+    Tables(spark, source).read(name).where(condition).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_later_requests_are_added_and_interrupted_runs_done_again(spark, sf0001, scratch):
+    early = _with_rows_of(spark, sf0001, f"{scratch}/early", "order_payloads", "seq % 3 > 0")
+    late = _with_rows_of(spark, sf0001, f"{scratch}/late", "order_payloads", "seq % 3 = 0")
+    first = rows_of(intake_jobs.order_intake(spark, early, f"{scratch}/out"))
+    os.makedirs(f"{scratch}/out/shop_orders/run=2")  # as an interrupted run leaves it
+    both = intake_jobs.order_intake(spark, late, f"{scratch}/out")
+    assert set(first) < set(rows_of(both))
+    assert both.count() == both.select("seq").distinct().count() == Tables(spark, sf0001).order_payloads.count()
+    numbers = stored_table(spark, f"{scratch}/out", "shop_orders", adds=True).select("order_number")
+    assert numbers.count() == numbers.distinct().count() == both.where("accepted").count()
+
+
+def test_later_movements_change_the_stored_balances(spark, sf0001, scratch):
+    early = _with_rows_of(spark, sf0001, f"{scratch}/early", "stock_movements", "seq % 2 = 0")
+    stock_ledger.stock_ledger(spark, early, f"{scratch}/out")
+    later = rows_of(stock_ledger.stock_ledger(spark, sf0001, f"{scratch}/out"))
+    assert later == rows_of(stock_ledger.stock_ledger(spark, sf0001, f"{scratch}/whole"))
+    assert rows_of(stored_table(spark, f"{scratch}/out", "ingredients")) == rows_of(stored_table(spark, f"{scratch}/whole", "ingredients"))
+
+
 def test_deleted_ingredients_leave_every_stored_table(spark, sf001, scratch):
     gone = {r.ingredient_id for r in catalog.delete_ingredients(spark, sf001, scratch).filter("outcome = 'deleted'").collect()}
     assert gone

@@ -155,7 +155,8 @@ def _similar(pairs: DataFrame, texts: DataFrame, firsts: DataFrame, n: int, perc
     """Those of ``pairs`` (a, b, n_a, n_b) that reach the similarity."""
     codes = pairs.select(F.explode(F.array("a", "b")).alias("code")).distinct()
     ids = firsts.join(codes, "code", "left_semi").select("id")
-    bags = texts.join(ids, "id", "left_semi").select("text").mapInArrow(_bags(n), "code long, bag binary")
+    wanted = texts.join(ids, "id", "left_semi").union(texts.where("id IS NULL"))  # null never joins
+    bags = wanted.select("text").mapInArrow(_bags(n), "code long, bag binary")
     bags = materialize(bags.join(codes, "code", "left_semi").groupBy("code").agg(F.first("bag").alias("bag")), "bags")
     both = (pairs.join(bags.select(F.col("code").alias("a"), F.col("bag").alias("bag_a")), "a")
             .join(bags.select(F.col("code").alias("b"), F.col("bag").alias("bag_b")), "b")

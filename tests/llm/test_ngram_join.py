@@ -59,6 +59,13 @@ def test_crowd_of_near_copies_that_differ_from_each_other(spark):
     assert sorted(map(tuple, similar_groups(docs, 3, 90).collect()), key=repr) == brute_force(rows, 3, 90)
 
 
+def test_text_without_id_links_others(spark):
+    rows = [(key, " ".join(f"w{i}" for i in range(first, first + 100))) for key, first in ((1, 0), (None, 5), (2, 10))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = sorted(map(tuple, similar_groups(docs, 1, 90).collect()), key=repr)
+    assert found == brute_force(rows, 1, 90) == [(1, 100, 1), (2, 100, 1), (None, 100, 1)]
+
+
 def test_empty_table(spark):
     assert similar_groups(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 

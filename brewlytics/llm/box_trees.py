@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from brewlytics.llm.vectors import SHARD_ROWS, ask_shards, best, matrix, merge_ranked, shard_of, usable, without_copies
+from brewlytics.llm.vectors import ask_shards, best, in_every_shard, in_own_shard, matrix, merge_ranked, shard_count, usable, without_copies
 from brewlytics.session import materialize
 
 LEAF_ROWS = 64
@@ -94,22 +94,22 @@ def _search(k: int):
     return run
 
 
-def highest_inner_products(rows: DataFrame, queries: DataFrame, k: int = 10, scale: int = 1024, shard_rows: int = SHARD_ROWS,
+def highest_inner_products(rows: DataFrame, queries: DataFrame, k: int = 10, scale: int = 1024, shard_rows: int | None = None,
                            id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """``query_id, rank, id, score``: for each query the ``k`` rows of highest inner product, without that of its own id.
 
     Components count as floor(scale * x), so scores are whole numbers, and the result is exact; equal scores go by id.
     A query first searches one shard, and its k-th score there then bounds the search of all others. Vectors that are
-    null or have a null or non-finite component take no part; the others must have one length, and inner products must
-    fit into 64 bits.
+    null or have a null or non-finite component take no part, and those of different lengths have no product. Rows that
+    share an id count as one. Inner products must fit into 64 bits.
     """
     rows, queries = (usable(t, id_col, vector_col, lambda x: F.floor(x * scale)).where(F.size("vector") > 0) for t in (rows, queries))
-    n_shards, n_queries = rows.count() // shard_rows + 1, queries.count()
-    indexes = materialize(rows.withColumn("shard", shard_of(n_shards)).groupBy("shard").applyInArrow(_index, INDEX), "trees")
-    home = queries.withColumn("shard", shard_of(n_shards)).withColumn("floor", F.lit(None).cast("long"))
+    n_shards = shard_count(rows.count(), shard_rows)
+    indexes = materialize(in_own_shard(rows, n_shards).groupBy("shard").applyInArrow(_index, INDEX), "trees")
+    home = materialize(in_own_shard(queries, n_shards).withColumn("floor", F.lit(None).cast("long")), "queries")
+    n_queries = home.count()
     first = materialize(ask_shards(indexes, home, n_queries, _search(k), FOUND), "first-shards")
     floors = first.groupBy("query_id").agg(F.min("score").alias("least"), F.count("*").alias("n")).where(F.col("n") >= k)
-    others = (queries.join(floors, F.col("id") == F.col("query_id"), "left").select("id", "vector", F.col("least").alias("floor"))
-              .withColumn("home", shard_of(n_shards))
-              .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1)).cast("array<long>"))).where("shard <> home").drop("home"))
+    others = home.drop("floor").withColumnRenamed("shard", "home").join(floors, F.col("id") == F.col("query_id"), "left")
+    others = in_every_shard(others, n_shards).where("shard <> home").select("shard", "id", "vector", F.col("least").alias("floor"))
     return merge_ranked(first.union(ask_shards(indexes, others, n_queries, _search(k), FOUND)), k)

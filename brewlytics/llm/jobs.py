@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from brewlytics.llm.alignment import align_tokenizers
 from brewlytics.llm.box_trees import highest_inner_products
 from brewlytics.llm.chat import rotate_perspectives
 from brewlytics.llm.main_text import main_text
@@ -11,6 +12,7 @@ from brewlytics.llm.mixing import mix_sources, word_count
 from brewlytics.llm.ngram_join import similar_groups
 from brewlytics.llm.packing import pack_documents
 from brewlytics.llm.quality import fit_on_labels, judge_documents
+from brewlytics.llm.simhash import simhash_groups
 from brewlytics.llm.small_world import nearest_by_cosine
 from brewlytics.llm.substring import remove_copied_passages
 from brewlytics.llm.token_counts import count_tokens
@@ -58,6 +60,19 @@ def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
     return groups.select(F.col("id").alias("doc_id"), F.col("n_grams").alias("n_shingles"), F.col("component").alias("component_id"))
 
 
+def fingerprint_groups(spark: SparkSession, source: str) -> DataFrame:
+    """The fingerprint of each document and its group under links of at most three differing bits."""
+    groups = simhash_groups(_table(spark, source, "documents"), n=3)
+    return groups.select(F.col("id").alias("doc_id"), F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
+                         F.col("component").alias("component_id"))
+
+
+def tokenizer_alignment(spark: SparkSession, source: str) -> DataFrame:
+    """How a byte-level and a sentencepiece tokenizer cut each document, and how usual its links between their ids are."""
+    aligned = align_tokenizers(_table(spark, source, "documents"), tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model"))
+    return aligned.withColumnsRenamed({"id": "doc_id", "groups": "groups_sha256"})
+
+
 def nearest_embeddings(spark: SparkSession, source: str) -> DataFrame:
     """Five near neighbours by cosine of every fiftieth embedding, among all others."""
     rows = _table(spark, source, "embeddings")

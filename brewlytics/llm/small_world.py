@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from brewlytics.llm.vectors import SHARD_ROWS, ask_shards, best, matrix, merge_ranked, shard_of, usable, without_copies
+from brewlytics.llm.vectors import ask_shards, best, in_every_shard, in_own_shard, matrix, merge_ranked, shard_count, usable, without_copies
 from brewlytics.session import materialize
 
 INDEX = "shard long, size long, ids binary, starts binary, vectors binary, rows binary, links binary"
@@ -136,18 +136,17 @@ def _search(k: int, width: int):
     return run
 
 
-def nearest_by_cosine(rows: DataFrame, queries: DataFrame, k: int = 5, width: int = 96, shard_rows: int = SHARD_ROWS,
+def nearest_by_cosine(rows: DataFrame, queries: DataFrame, k: int = 5, width: int = 96, shard_rows: int | None = None,
                       id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """``query_id, rank, id, score``: for each query the ``k`` nearest rows found, without the row of its own id.
 
     Every row is in the graph of its shard, and each query is put to all shards; ``width`` is how many nodes a search
     keeps in view, more for a higher recall. Scores are exact cosines of the original vectors in double precision, and
-    equal ones go by id. Vectors that are null or zero, or have a null or non-finite component, take no part; the
-    others must have one length. Equal vectors are one node, however many there are.
+    equal ones go by id. Vectors that are null or zero, or have a null or non-finite component, take no part, and vectors
+    of different lengths are never neighbours. Rows that share an id count as one. Equal vectors are one node.
     """
     some = F.exists("vector", lambda x: x != 0)
     rows, queries = (usable(t, id_col, vector_col).where(some) for t in (rows, queries))
-    n_shards = rows.count() // shard_rows + 1
-    indexes = materialize(rows.withColumn("shard", shard_of(n_shards)).groupBy("shard").applyInArrow(_index, INDEX), "graphs")
-    asked = queries.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1)).cast("array<long>")))
-    return merge_ranked(ask_shards(indexes, asked, queries.count(), _search(k, width), FOUND), k)
+    n_shards, queries = shard_count(rows.count(), shard_rows), materialize(in_own_shard(queries, 1), "queries")
+    indexes = materialize(in_own_shard(rows, n_shards).groupBy("shard").applyInArrow(_index, INDEX), "graphs")
+    return merge_ranked(ask_shards(indexes, in_every_shard(queries, n_shards), queries.count(), _search(k, width), FOUND), k)

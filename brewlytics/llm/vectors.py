@@ -1,7 +1,12 @@
-"""Shared steps of searches over vectors that are split into shards, each with an index of its own."""
+"""Shared steps of searches over vectors that are split into shards, each with an index of its own.
+
+Rows that share an id count as one, with the least of their vectors. Vectors are compared with those of their own length
+only, so a shard holds vectors of one length.
+"""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 import numpy as np
@@ -9,20 +14,48 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-SHARD_ROWS = 4096
+SHARD_ROWS = (4096, 65536)  # least and most
 QUERY_ROWS = 2048
 
 
-def usable(rows: DataFrame, id_col: str, vector_col: str, value: Callable[[Column], Column] = lambda x: x) -> DataFrame:
-    """``id, vector`` of the rows whose vector has finite components only; ``value`` maps each component."""
+def usable(rows: DataFrame, id_col: str, vector_col: str, value: Callable[[Column], Column] = lambda x: x,
+           label_col: str | None = None) -> DataFrame:
+    """``id, vector`` of the rows whose vector has finite components only; ``value`` maps each component.
+
+    With ``label_col``, a column ``label`` is added, and rows without one are left out.
+    """
     vector = F.transform(vector_col, lambda x: x.cast("double"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    rows = rows.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), vector.alias("vector"))
-    return rows.where("vector IS NOT NULL").where(finite).select("id", F.transform("vector", value).alias("vector"))
+    label = [] if label_col is None else [F.col(label_col).alias("label")]
+    rows = rows.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), vector.alias("vector"), *label)
+    rows = rows.where("vector IS NOT NULL").where(finite).withColumn("vector", F.transform("vector", value))
+    return rows if label_col is None else rows.where("label IS NOT NULL")
+
+
+def shard_count(n_rows: int, shard_rows: int | None = None) -> int:
+    """How many shards to make. Shards and their number grow alike, as each query is put to every shard."""
+    if shard_rows is None:
+        least, most = SHARD_ROWS
+        shard_rows = min(max(int(16 * math.sqrt(n_rows)), least), most)
+    return n_rows // shard_rows + 1
+
+
+def _in_shard(number: Column) -> Column:
+    return F.size("vector").cast("long") * (1 << 32) + number
+
+
+def in_own_shard(rows: DataFrame, n_shards: int) -> DataFrame:
+    """One row per id, with the column ``shard`` that its id falls into."""
+    others = [c for c in rows.columns if c not in ("id", "vector")]
+    rows = rows.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(n_shards))).repartition("shard")
+    rows = rows.groupBy("shard", "id").agg(F.min(F.struct("vector", *others)).alias("row"))
+    return rows.select("shard", "id", "row.*").withColumn("shard", _in_shard(F.col("shard")))
 
 
-def shard_of(n_shards: int) -> Column:
-    return F.pmod(F.xxhash64("id"), F.lit(n_shards)).alias("shard")
+def in_every_shard(queries: DataFrame, n_shards: int) -> DataFrame:
+    """A row of each query for each ``shard`` with vectors of its length."""
+    numbers = F.sequence(F.lit(0), F.lit(n_shards - 1)).cast("array<long>")
+    return queries.withColumn("shard", F.explode(F.transform(numbers, _in_shard)))
 
 
 def matrix(vectors: pa.ChunkedArray, kind: type) -> np.ndarray:

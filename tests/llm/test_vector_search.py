@@ -57,3 +57,13 @@ def test_few_rows_and_none(spark):
     assert [(r.rank, r.id, r.score) for r in highest_inner_products(few, few.where("vec_id = 0")).orderBy("rank").collect()] == [(1, 1, 1 << 20), (2, 2, -(1 << 20))]
     assert nearest_by_cosine(few.limit(0), few.limit(0)).collect() == []
     assert highest_inner_products(few.limit(0), few.limit(0)).collect() == []
+
+
+def test_repeated_ids_and_other_lengths(spark):
+    rows = [(i, [1.0, i / 8], "") for i in range(8)] + [(0, [1.0, 0.0], "")] * 2 + [(3, [1.0, 3 / 8], "again"), (20, [5.0], ""), (30, [4.0], ""), (40, [], "")]
+    table = spark.createDataFrame(rows, SCHEMA)
+    asked = table.where("vec_id IN (0, 20)")
+    for search in (nearest_by_cosine, highest_inner_products):
+        found = [(r.query_id, r.rank, r.id) for r in search(table, asked, 5).orderBy("query_id", "rank").collect()]
+        assert [f for f in found if f[0] == 20] == [(20, 1, 30)]
+        assert sorted(i for q, _, i in found if q == 0) == [1, 2, 3, 4, 5] and len(found) == 6

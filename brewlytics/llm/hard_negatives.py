@@ -5,7 +5,8 @@ parts of a few dimensions, and each part has a list of the rows it matters for:
 and of the anchor can't make up a threshold any more, the row is omitted from all further lists. The lists are sorted by
 that norm, so one index serves every threshold. Partial products add up from list to list, rows that can't reach the
 threshold with the norms that remain are pruned, and only the others are compared in full. The threshold of a window
-starts at its upper end and is lowered until the window holds as many rows as wanted, or ends.
+starts at its upper end and is lowered until the window holds as many rows as wanted, or ends. This is done in the anchor's
+own shard; all others then look for rows above the threshold that was reached there.
 """
 
 from __future__ import annotations
@@ -30,36 +31,45 @@ def _rests(vectors: np.ndarray) -> np.ndarray:
 
 
 class Lists:
-    """Inverted lists over the parts of whole-number vectors."""
+    """Inverted lists over the parts of whole-number vectors: rows by falling norm of what is left, with their values."""
 
     def __init__(self, vectors: np.ndarray):
-        self.vectors, self.rests = vectors, _rests(vectors)
-        self.rows = np.argsort(-self.rests[:, :-1], axis=0, kind="stable")
-        self.norms = -np.take_along_axis(self.rests[:, :-1], self.rows, axis=0)
+        self.vectors, rests = vectors, _rests(vectors)
+        self.most = rests[:, 0].max()
+        self._lists = []
+        for part in range(rests.shape[1] - 1):
+            rows = np.argsort(-rests[:, part], kind="stable")
+            self._lists.append((rows, -rests[rows, part], vectors[rows, part * PART:(part + 1) * PART], rests[rows, part + 1]))
 
     def reaching(self, query: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
         """The rows whose inner product with the query is ``least`` or more, and the products."""
         left, bound = _rests(query[None])[0], least - 0.5  # products are whole numbers
         score, alive = np.zeros(len(self.vectors)), np.zeros(len(self.vectors), dtype=bool)
-        for part in range(self.rows.shape[1]):
-            n = len(self.rows) if bound <= 0 else int(np.searchsorted(self.norms[:, part], -bound / left[part], "right")) if left[part] else 0
-            rows = self.rows[:n, part]
-            rows = rows[alive[rows]] if part else rows
-            dims = slice(part * PART, (part + 1) * PART)
-            score[rows] += self.vectors[rows, dims] @ query[dims]
-            alive[rows] = score[rows] + self.rests[rows, part + 1] * left[part + 1] >= bound
+        for part, (rows, norms, values, after) in enumerate(self._lists):
+            n = len(rows) if bound <= 0 else int(np.searchsorted(norms, -bound / left[part], "right")) if left[part] else 0
+            rows = rows[:n]
+            now = score[rows] + values[:n] @ query[part * PART:(part + 1) * PART]
+            score[rows] = now
+            reach = now + after[:n] * left[part + 1] >= bound
+            alive[rows] = reach & alive[rows] if part else reach
+            if np.count_nonzero(alive) * PART < len(alive):
+                break  # so few are cheaper to compare in full
         rows = np.flatnonzero(alive)
         score = self.vectors[rows] @ query
         return rows[score >= least], score[score >= least]
 
 
-def fill_windows(lists: Lists, query: np.ndarray, allowed: np.ndarray, ids: np.ndarray, windows: list[dict], k: int) -> list[tuple]:
-    """``(of, id, score)`` of the first ``k`` allowed rows whose product lies in each window; ties go to the smaller id."""
-    most = float(np.ceil(np.sqrt(query @ query) * lists.rests[:, 0].max()))
+def fill_windows(lists: Lists, query: np.ndarray, allowed: np.ndarray, ids: np.ndarray, windows: list[dict], k: int,
+                 lower: bool) -> list[tuple]:
+    """``(of, id, score)`` of the first ``k`` allowed rows whose product lies in each window; ties go to the smaller id.
+
+    ``lower``: let the threshold fall step by step, instead of starting with the least one.
+    """
+    most = float(np.ceil(np.sqrt(query @ query) * lists.most))
     found, known = [], (np.inf, np.zeros(0, np.int64), np.zeros(0))
-    for window in windows:
+    for window in sorted(windows, key=lambda w: w["low"]):
         high, low = min(window["high"], most), max(window["low"], -most)
-        least, step = high, most / 16
+        least, step = (high, most / 8) if lower else (low, 0)
         while high >= low:
             least, step = max(low, least - step), 2 * step
             if least < known[0]:
@@ -83,7 +93,7 @@ def _index(key: tuple, rows: pa.Table) -> pa.Table:
     return pa.Table.from_arrays(columns, ["shard", "size", "ids", "labels", "vectors", "dims"])
 
 
-def _search(k: int, same_label: bool):
+def _search(k: int, same_label: bool, lower: bool):
     def run(indexes: pa.Table, anchors: pa.Table) -> pa.Table:
         out = []
         for index in indexes.to_pylist() if len(anchors) else []:
@@ -92,7 +102,7 @@ def _search(k: int, same_label: bool):
             for own, label, query, windows in zip(anchors.column("id").to_pylist(), anchors.column("label").to_pylist(),
                                                   matrix(anchors.column("vector"), np.float64), anchors.column("windows").to_pylist()):
                 allowed = ((labels == label) == same_label) & (ids != own)
-                out += [(own, *row) for row in fill_windows(lists, query[dims], allowed, ids, windows, k)]
+                out += [(own, *row) for row in fill_windows(lists, query[dims], allowed, ids, windows, k, lower)]
         columns = list(zip(*out)) or [(), (), (), ()]
         return pa.table({name: pa.array(column, pa.int64()) for name, column in zip(("anchor_id", "of", "id", "score"), columns)})
     return run
@@ -103,15 +113,15 @@ def _first_in_windows(indexes: DataFrame, anchors: DataFrame, n_shards: int, k:
 
     An anchor first searches its own shard. If that fills a window, its last score there is the lower end for all others.
     """
-    n_anchors, search = anchors.count(), _search(k, same_label)
-    home = materialize(ask_shards(indexes, anchors, n_anchors, search, FOUND), "own-shards")
+    n_anchors = anchors.count()
+    home = materialize(ask_shards(indexes, anchors, n_anchors, _search(k, same_label, True), FOUND), "own-shards")
     floors = (home.groupBy("anchor_id", "of").agg(F.min("score").alias("least"), F.count("*").alias("n")).where(F.col("n") >= k)
               .groupBy("anchor_id").agg(F.map_from_entries(F.collect_list(F.struct("of", F.col("least").cast("double")))).alias("floors")))
     raised = F.transform("windows", lambda w: w.withField("low", F.greatest(w.low, F.try_element_at("floors", w.of))))
     others = (anchors.withColumnRenamed("shard", "home").join(floors, F.col("id") == F.col("anchor_id"), "left")
               .select("home", "id", "label", "vector", raised.alias("windows")))
     others = in_every_shard(others, n_shards).where("shard <> home").drop("home")
-    found = home.union(ask_shards(indexes, others, n_anchors, search, FOUND))
+    found = home.union(ask_shards(indexes, others, n_anchors, _search(k, same_label, False), FOUND))
     order = Window.partitionBy("anchor_id", "of").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 

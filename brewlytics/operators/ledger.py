@@ -208,6 +208,14 @@ def opening_balances(ingredients: DataFrame) -> DataFrame:
     return ingredients.select(F.col("id").alias("ingredient_id"), F.col("available_quantity").alias("opening"))
 
 
+def log_rows(rows: DataFrame) -> DataFrame:
+    """Replayed stock commands as rows of the stock log, with the default notes of manual movements."""
+    notes = F.coalesce(F.col("notes"), F.when(F.col("kind") == RESTOCK, F.lit(DEFAULT_NOTES[RESTOCK]))
+                       .when(F.col("kind") == ADJUSTMENT, F.lit(DEFAULT_NOTES[ADJUSTMENT])))
+    return rows.select("seq", "ingredient_id", "order_id", "change_type", "quantity_change",
+                       "previous_quantity", "new_quantity", notes.alias("notes"), F.col("ts").alias("created_at"))
+
+
 def stock_ledger(ingredients: DataFrame, movements: DataFrame, kinds: list[str] | None = None,
                  chunk: str = "day") -> tuple[DataFrame, DataFrame, DataFrame]:
     """Replay stock commands into inventory log rows, closing balances and rejects.
@@ -217,12 +225,7 @@ def stock_ledger(ingredients: DataFrame, movements: DataFrame, kinds: list[str]
     valid, rejected = classify_movements(movements, ingredients, kinds)
     valid = valid.withColumn("kind", F.col("change_type"))
     result = replay(valid, opening_balances(ingredients), ["ts", "seq"], chunk)
-    notes = F.coalesce(F.col("notes"), F.when(F.col("kind") == RESTOCK, F.lit(DEFAULT_NOTES[RESTOCK]))
-                       .when(F.col("kind") == ADJUSTMENT, F.lit(DEFAULT_NOTES[ADJUSTMENT])))
-    log = result.rows.select("seq", "ingredient_id", "order_id", "change_type", "quantity_change",
-                             "previous_quantity", "new_quantity", notes.alias("notes"),
-                             F.col("ts").alias("created_at"))
-    return log, result.closing, rejected
+    return log_rows(result.rows), result.closing, rejected
 
 
 def deduct_stock(ingredients: DataFrame, demand: DataFrame, chunk: str = "day") -> tuple[DataFrame, DataFrame]:

@@ -62,8 +62,12 @@ def sequenced_changes(orders: DataFrame, requests: DataFrame) -> DataFrame:
     The previous-row lookup is chunked by day, so an order with a very long
     change history is not sorted in a single task.
     """
-    valid, _ = classify_status_changes(orders, requests)
-    with_prev = with_previous(valid, "order_id", ["ts", "seq"], "status", F.to_date("ts"), "_prior")
+    return with_previous_status(orders, classify_status_changes(orders, requests)[0])
+
+
+def with_previous_status(orders: DataFrame, changes: DataFrame) -> DataFrame:
+    """Valid changes (``order_id, seq, ts, status``) with the status of their order before them."""
+    with_prev = with_previous(changes, "order_id", ["ts", "seq"], "status", F.to_date("ts"), "_prior")
     stored = orders.select(F.col("id").alias("order_id"), F.col("status").alias("_stored"))
     return (with_prev.join(stored, "order_id")
             .withColumn("previous_status", F.when(F.col("_prior").isNotNull(), F.col("_prior"))
@@ -73,9 +77,12 @@ def sequenced_changes(orders: DataFrame, requests: DataFrame) -> DataFrame:
 
 def completion_events(orders: DataFrame, requests: DataFrame) -> DataFrame:
     """Valid changes to ``completed`` whose previous status is not exactly ``completed``."""
-    seq = sequenced_changes(orders, requests)
+    return newly_completed(sequenced_changes(orders, requests))
+
+
+def newly_completed(changes: DataFrame) -> DataFrame:
     newly = (F.col("status") == "completed") & ~F.col("previous_status").eqNullSafe("completed")
-    return seq.filter(newly).select("seq", "order_id", "ts")
+    return changes.filter(newly).select("seq", "order_id", "ts")
 
 
 def audit_transitions(orders: DataFrame, requests: DataFrame) -> DataFrame:

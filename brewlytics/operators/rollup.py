@@ -19,7 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brewlytics.functions.numbers import MONEY_SUM
+from brewlytics.operators import lifecycle
 from brewlytics.operators.sales import top_k_positions, distinct_lines, is_completed
+from brewlytics.session import materialize
 
 ROLLUP_KEY = ["product_id", "order_date"]
 
@@ -42,6 +44,37 @@ def completion_weights(orders: DataFrame, events: DataFrame) -> DataFrame:
     return weights.join(days, "order_id")
 
 
+def new_contributions(orders: DataFrame, requests: DataFrame, applied: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """What orders and status requests add to a rollup that already has the contributions of ``applied``.
+
+    Returns ``(fresh, weights)``: the rows to add to ``applied`` (``order_id, seq, ts, status``: valid status changes, and
+    orders stored as completed without a ``seq``), and ``order_id, weight, order_date`` of the orders whose number of
+    completions they change. A change that arrives late may show that a later one completed nothing, so a weight can be
+    negative. Orders must have the status from before all requests.
+    """
+    changes, _ = lifecycle.classify_status_changes(orders, requests)
+    stored = orders.filter(is_completed()).select(F.col("id").alias("order_id"), F.lit(None).cast("bigint").alias("seq"),
+                                                  F.lit(None).cast("timestamp_ntz").alias("ts"), "status")
+    if applied is not None:
+        changes = changes.join(applied.select("seq"), "seq", "left_anti")
+        stored = stored.join(applied.filter("seq IS NULL").select("order_id"), "order_id", "left_anti")
+    columns = ["order_id", "seq", "ts", "status"]
+    fresh = materialize(changes.select(*columns).unionByName(stored.select(*columns)), "new-contributions")
+
+    def completions(rows: DataFrame, weight: int) -> DataFrame:
+        changed = lifecycle.newly_completed(lifecycle.with_previous_status(orders, rows.filter("seq IS NOT NULL")))
+        return changed.select("order_id").unionByName(rows.filter("seq IS NULL").select("order_id")).withColumn("weight", F.lit(weight))
+
+    if applied is None:
+        weights = completions(fresh, 1)
+    else:
+        before = applied.join(fresh.select("order_id"), "order_id", "left_semi")
+        weights = completions(before.unionByName(fresh), 1).unionByName(completions(before, -1))
+    weights = weights.groupBy("order_id").agg(F.sum("weight").alias("weight")).filter("weight <> 0")
+    days = orders.select(F.col("id").alias("order_id"), F.to_date("order_date").alias("order_date"))
+    return fresh, weights.join(days, "order_id")
+
+
 def weighted_lines(orders: DataFrame, items: DataFrame, events: DataFrame | None) -> DataFrame:
     """Distinct lines of counted orders with their weight and the order's day."""
     return distinct_lines(items).join(order_multiplicity(orders, events), "order_id")
@@ -68,7 +101,8 @@ def merge_rollup(stats: DataFrame | None, delta: DataFrame) -> DataFrame:
     return (both.groupBy(*ROLLUP_KEY)
             .agg(F.sum("order_count").cast("bigint").alias("order_count"),
                  F.sum("total_quantity").cast("bigint").alias("total_quantity"),
-                 F.sum("total_revenue").cast(MONEY_SUM).alias("total_revenue")))
+                 F.sum("total_revenue").cast(MONEY_SUM).alias("total_revenue"))
+            .filter("order_count <> 0"))  # nothing is left of a contribution that was taken back
 
 
 def merge_product_stats(stats: DataFrame | None, orders: DataFrame, items: DataFrame, products: DataFrame,

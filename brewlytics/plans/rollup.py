@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from brewlytics.operators import lifecycle, rollup
-from brewlytics.sources.results import save_results
+from brewlytics.operators.sales import distinct_lines
+from brewlytics.sources.results import save_results, stored_table
 from brewlytics.sources.tables import Tables
 
 RANGE = ("2025-01-01", "2025-06-30")
@@ -23,10 +24,12 @@ def build_rollup(t: Tables) -> DataFrame:
 
 
 def merge_product_stats(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Add what is new since the last run into ``output`` to the rollup stored there, and keep a record of it."""
     t = Tables(spark, source)
-    events = lifecycle.completion_events(t.orders, t.order_requests)
-    stats, rejects = rollup.merge_product_stats(None, t.orders, t.items, t.products, events)
-    return save_results("merge-product-stats", output, stats, rejects=rejects)
+    fresh, weights = rollup.new_contributions(t.orders, t.order_requests, stored_table(spark, output, "applied", adds=True))
+    delta, rejects = rollup.rollup_delta(distinct_lines(t.items).join(weights, "order_id"), t.products)
+    stats = rollup.merge_rollup(stored_table(spark, output, "result"), delta)
+    return save_results("merge-product-stats", output, stats, grown={"applied": fresh, "rejects": rejects})
 
 
 def product_stats_daily(spark: SparkSession, source: str) -> DataFrame:

@@ -31,22 +31,29 @@ def _digest(table: DataFrame) -> tuple:
     return tuple(table.agg(F.count("*"), F.sum(F.xxhash64(*table.columns).cast("decimal(38,0)"))).first())
 
 
-def save_results(job: str, output: str | None, result: DataFrame, adds: bool = False, **tables: DataFrame) -> DataFrame:
+def save_results(job: str, output: str | None, result: DataFrame, adds: bool = False, grown: dict[str, DataFrame] | None = None,
+                 **tables: DataFrame) -> DataFrame:
     """Write ``result`` and each of ``tables`` as Parquet under ``output``, and return the stored result.
 
     Without ``output``, a fresh folder under the session's shared work folder is used. A run that finds nothing new
     writes nothing. Otherwise its tables take the place of the last run's, or with ``adds``, for jobs that leave out
-    what earlier runs have applied, their rows are added to them.
+    what earlier runs have applied, their rows are added to them. The tables of ``grown`` hold new rows only, which are
+    always added; with them, a run without new rows has nothing new.
     """
-    spark = result.sparkSession
+    spark, grown = result.sparkSession, grown or {}
     output = output or new_work_dir(spark, job)
-    tables = {**tables, "result": result}
+    tables = {**grown, **tables, "result": result}
     if _runs(spark, output, "result"):
-        tables = {name: materialize(table, f"{job}-{name}") for name, table in tables.items()}
-        if adds:
-            new = not tables["result"].isEmpty()
+        if grown:
+            grown = {name: materialize(table, f"{job}-{name}") for name, table in grown.items()}
+            tables |= grown
+            new = any(not table.isEmpty() for table in grown.values())
         else:
-            new = any(_digest(table) != _digest(stored_table(spark, output, name)) for name, table in tables.items())
+            tables = {name: materialize(table, f"{job}-{name}") for name, table in tables.items()}
+            if adds:
+                new = not tables["result"].isEmpty()
+            else:
+                new = any(_digest(table) != _digest(stored_table(spark, output, name)) for name, table in tables.items())
         if not new:
             return stored_table(spark, output, "result", adds)
     run = max((run for name in tables for run in _runs(spark, output, name, whole=False)), default=0) + 1

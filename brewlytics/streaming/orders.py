@@ -1,30 +1,24 @@
 """Continuous order-status consumers: the live pending badge and the live product rollup.
 
-Status changes stream in against the stored orders. Per order, the state
-store keeps what the batch result depends on, so late changes (older ``ts``
-than changes already seen) are applied in ``(ts, seq)`` order rather than
-arrival order:
+Status changes stream in against the stored orders, and Spark's streaming
+aggregates keep per order what the batch result depends on, so late changes
+(older ``ts`` than changes already seen) apply in ``(ts, seq)`` order rather
+than arrival order:
 
-* the pending badge keeps the order's current status and the key of the
-  change that set it; a late change older than that key cannot win;
+* the pending badge keeps the order's last change, which a late one can't be;
 * the rollup keeps the order's valid changes, because a late change can move
-  which changes count as new completions. Only the change in the order's
-  completion count is emitted, and its lines are weighted by it.
+  which of them newly complete the order.
 
-State is per order and bounded by that order's own history. Per-group logic
-runs in ``applyInPandasWithState``; everything else stays in DataFrames.
+Each batch gets the new value of the orders it changes, writes it to a sink
+partitioned by the month of the order, and reads only these months back for
+the values before. What changed between the two is the batch's output. State
+is bounded by an order's own history, and no Python runs per order.
 """
 
 from __future__ import annotations
 
-import json
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from brewlytics.functions.numbers import badge
@@ -34,103 +28,81 @@ from brewlytics.streaming.common import read_if_present, read_sink, run_until_ca
 
 COMPLETED, PENDING = "completed", "pending"
 ROLLUP_SCHEMA = "product_id long, order_date date, order_count long, total_quantity long, total_revenue decimal(20,2)"
-
-# The per-order state functions run in Python workers; ship them by value so
-# executors need only pandas and PySpark, not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def valid_changes_stream(requests: DataFrame, orders: DataFrame) -> DataFrame:
-    """Valid status changes of a request stream, with the order's stored status and an integer time key."""
-    valid, _ = lifecycle.classify_status_changes(orders, requests)
-    stored = orders.select(F.col("id").alias("order_id"), F.col("status").alias("stored"))
-    return (valid.join(stored, "order_id")
-            .withColumn("key_us", F.unix_micros(F.col("ts").cast("timestamp"))))
+VALUE_SCHEMA = "order_id long, value long"
+MONTH = "_month string"
+
+
+def changed_orders(now: DataFrame, orders: DataFrame, first: Column, out_dir: str, batch_id: int) -> DataFrame:
+    """``order_id, delta``: by how much the batch changes the value of each order in ``now`` (``order_id, value``).
+
+    ``first`` gives the value of an order in ``orders`` before any change. Values are kept in ``<out_dir>/values``.
+    """
+    spark, sink = now.sparkSession, f"{out_dir}/values"
+    of_order = orders.select(F.col("id").alias("order_id"), first.cast("long").alias("_first"),
+                             F.coalesce(F.date_format("order_date", "yyyy-MM"), F.lit("none")).alias("_month"))
+    write_batch(now.join(of_order, "order_id").select("order_id", F.col("value").cast("long").alias("value"), "_month"), sink, batch_id, ["_month"])
+    values = read_sink(spark, sink, VALUE_SCHEMA, before=batch_id + 1, partitions=MONTH)
+    new = values.filter(F.col("batch_id") == batch_id)
+    months = [r[0] for r in new.select("_month").distinct().collect()]
+    before = (values.filter(F.col("_month").isin(months) & (F.col("batch_id") < batch_id))
+              .groupBy("order_id").agg(F.max_by("value", "batch_id").alias("_before")))
+    return (new.join(before, "order_id", "left").join(of_order.drop("_month"), "order_id")
+            .select("order_id", (F.col("value") - F.coalesce("_before", "_first")).alias("delta")).filter("delta <> 0"))
+
+
+def _start(changed: DataFrame, batch, checkpoint: str, trigger: dict | None):
+    writer = changed.writeStream.outputMode("update").foreachBatch(batch)
+    if trigger is None:
+        return run_until_caught_up(writer, checkpoint)
+    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 # ---------------------------------------------------------------- pending badge
 
-def _track_pending(key, batches, state):
-    rows = pd.concat(list(batches), ignore_index=True)
-    if state.exists:
-        status, key_us, seq = state.get
-    else:
-        status, key_us, seq = rows["stored"].iloc[0], None, None
-    before = status
-    last = rows.sort_values(["key_us", "seq"]).iloc[-1]
-    if key_us is None or (int(last["key_us"]), int(last["seq"])) > (key_us, seq):
-        status, key_us, seq = last["status"], int(last["key_us"]), int(last["seq"])
-    state.update((status, key_us, seq))
-    delta = int(status == PENDING) - int(before == PENDING)
-    if delta:
-        yield pd.DataFrame({"order_id": [key[0]], "delta": [delta]})
-
-
-def pending_deltas(requests: DataFrame, orders: DataFrame) -> DataFrame:
-    """``order_id, delta``: +1 when an order enters ``pending``, -1 when it leaves."""
-    return (valid_changes_stream(requests, orders)
-            .select("order_id", "seq", "key_us", "status", "stored")
-            .groupBy("order_id")
-            .applyInPandasWithState(_track_pending, "order_id long, delta int",
-                                    "status string, key_us long, seq long", "update", GroupStateTimeout.NoTimeout))
+def last_statuses(requests: DataFrame, orders: DataFrame) -> DataFrame:
+    """``order_id, status``: of each order with valid changes, the last one's status."""
+    valid, _ = lifecycle.classify_status_changes(orders, requests)
+    return valid.groupBy("order_id").agg(F.max(F.struct("ts", "seq", "status")).alias("last")).select("order_id", "last.status")
 
 
 def start_pending_count(requests: DataFrame, orders: DataFrame, out_dir: str, checkpoint: str,
                         trigger: dict | None = None):
-    """Stream badge changes into ``<out_dir>/deltas``; live use polls every 30 seconds."""
-    writer = (pending_deltas(requests, orders).writeStream.outputMode("update")
-              .foreachBatch(lambda df, bid: write_batch(df, f"{out_dir}/deltas", bid)))
-    if trigger is None:
-        return run_until_caught_up(writer, checkpoint)
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    """Stream badge changes into ``<out_dir>/deltas``: +1 when an order enters ``pending``, -1 when it leaves.
+
+    Live use polls every 30 seconds.
+    """
+    def batch(statuses: DataFrame, batch_id: int) -> None:
+        now = statuses.select("order_id", (F.col("status") == PENDING).cast("long").alias("value"))
+        first = F.coalesce(F.col("status") == PENDING, F.lit(False))
+        write_batch(changed_orders(now, orders, first, out_dir, batch_id), f"{out_dir}/deltas", batch_id)
+
+    return _start(last_statuses(requests, orders), batch, checkpoint, trigger)
 
 
 def pending_count(spark: SparkSession, orders: DataFrame, out_dir: str) -> DataFrame:
     """The stored pending count plus every emitted change, with the badge label."""
     stored = orders.select(F.when(F.col("status") == PENDING, 1).otherwise(0).alias("d"))
-    moved = read_sink(spark, f"{out_dir}/deltas", "order_id long, delta int").select(F.col("delta").alias("d"))
+    moved = read_sink(spark, f"{out_dir}/deltas", "order_id long, delta long").select(F.col("delta").alias("d"))
     total = stored.unionByName(moved).agg(F.coalesce(F.sum("d"), F.lit(0)).cast("bigint").alias("pending_count"))
     return total.select("pending_count", badge(F.col("pending_count")).alias("badge"))
 
 
 # ---------------------------------------------------------------- product rollup
 
-def _completions(stored, changes) -> int:
-    count, previous = 0, stored
-    for _, _, status in changes:
-        if status == COMPLETED and previous != COMPLETED:
-            count += 1
-        previous = status
-    return count
-
-
-def _track_completions(key, batches, state):
-    rows = pd.concat(list(batches), ignore_index=True)
-    if state.exists:
-        stored, encoded = state.get
-        changes = [tuple(c) for c in json.loads(encoded)]
-    else:
-        stored, changes = rows["stored"].iloc[0], []
-    before = _completions(stored, changes)
-    seen = {c[1] for c in changes}
-    for r in rows.itertuples(index=False):
-        if int(r.seq) not in seen:
-            changes.append((int(r.key_us), int(r.seq), r.status))
-            seen.add(int(r.seq))
-    changes.sort()
-    state.update((stored, json.dumps(changes)))
-    delta = _completions(stored, changes) - before
-    if delta:
-        yield pd.DataFrame({"order_id": [key[0]], "weight": [delta]})
-
-
-def completion_deltas(requests: DataFrame, orders: DataFrame) -> DataFrame:
-    """``order_id, weight``: the change in each order's number of completion events."""
-    return (valid_changes_stream(requests, orders)
-            .select("order_id", "seq", "key_us", "status", "stored")
-            .groupBy("order_id")
-            .applyInPandasWithState(_track_completions, "order_id long, weight long",
-                                    "stored string, changes string", "update", GroupStateTimeout.NoTimeout))
+def all_changes(requests: DataFrame, orders: DataFrame) -> DataFrame:
+    """``order_id, changes``: the valid changes of each order that has any."""
+    valid, _ = lifecycle.classify_status_changes(orders, requests)
+    return valid.groupBy("order_id").agg(F.collect_set(F.struct("ts", "seq", "status")).alias("changes"))
+
+
+def completions(changes: DataFrame, orders: DataFrame) -> DataFrame:
+    """``order_id, value``: how many of an order's changes complete it anew, from its stored status on."""
+    stored = orders.select(F.col("id").alias("order_id"), F.coalesce("status", F.lit("")).alias("stored"))
+    start = F.struct(F.lit(0).cast("long").alias("n"), F.col("stored").alias("status"))
+    step = lambda sofar, change: F.struct(
+        (sofar.n + ((change.status == COMPLETED) & (sofar.status != COMPLETED)).cast("long")).alias("n"), change.status.alias("status"))
+    return (changes.join(stored, "order_id")
+            .select("order_id", F.aggregate(F.array_sort("changes"), start, step, lambda sofar: sofar.n).alias("value")))
 
 
 def rollup_batch(deltas: DataFrame, batch_id: int, orders: DataFrame, items: DataFrame, products: DataFrame,
@@ -153,11 +125,12 @@ def start_product_stats(requests: DataFrame, orders: DataFrame, items: DataFrame
         base, _ = rollup.merge_product_stats(None, orders, items, products, None)
         base.write.mode("overwrite").parquet(f"{out_dir}/base")
         spark.range(1).write.mode("overwrite").parquet(f"{out_dir}/base_written")
-    writer = (completion_deltas(requests, orders).writeStream.outputMode("update")
-              .foreachBatch(lambda df, bid: rollup_batch(df, bid, orders, items, products, out_dir)))
-    if trigger is None:
-        return run_until_caught_up(writer, checkpoint)
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+    def batch(changes: DataFrame, batch_id: int) -> None:
+        deltas = changed_orders(completions(changes, orders), orders, F.lit(0), out_dir, batch_id)
+        rollup_batch(deltas.withColumnRenamed("delta", "weight"), batch_id, orders, items, products, out_dir)
+
+    return _start(all_changes(requests, orders), batch, checkpoint, trigger)
 
 
 def current_rollup(spark: SparkSession, out_dir: str) -> DataFrame:

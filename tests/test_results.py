@@ -21,12 +21,12 @@ JOBS = [
     (stock_ledger.restock, {"ingredients", "rejects"}),
     (stock_ledger.adjust_stock, {"ingredients", "rejects"}),
     (stock_ledger.deduct_stock, {"ingredients"}),
-    (rollup.merge_product_stats, {"rejects"}),
+    (rollup.merge_product_stats, {"applied", "rejects"}),
     (lifecycle.apply_status_changes, {"shop_orders", "rejects"}),
     (lifecycle.delete_orders, {"shop_orders", "order_items"}),
-    (catalog.apply_product_requests, {"outcomes", "product_ingredients"}),
+    (catalog.apply_product_requests, {"outcomes", "product_ingredients", "product_order_stats"}),
     (catalog.patch_products, {"rejects"}),
-    (catalog.delete_products, {"products", "product_ingredients"}),
+    (catalog.delete_products, {"products", "product_ingredients", "product_order_stats"}),
     (catalog.seed_products, {"products", "counts"}),
     (catalog.apply_ingredient_requests, {"outcomes", "product_ingredients", "stock_movements"}),
     (catalog.patch_ingredients, {"rejects"}),
@@ -76,6 +76,19 @@ def test_later_movements_change_the_stored_balances(spark, sf0001, scratch):
     assert rows_of(stored_table(spark, f"{scratch}/out", "ingredients")) == rows_of(stored_table(spark, f"{scratch}/whole", "ingredients"))
 
 
+def test_rollup_grows_by_increments(spark, sf001, scratch):
+    """Late requests in the second half change which of the first half completed an order."""
+    halves = [_with_rows_of(spark, sf001, f"{scratch}/half{i}", "order_requests", f"seq % 2 = {i}") for i in range(2)]
+    for half in halves:
+        grown = rollup.merge_product_stats(spark, half, f"{scratch}/out")
+    assert rows_of(grown) == rows_of(rollup.merge_product_stats(spark, sf001))
+    applied = stored_table(spark, f"{scratch}/out", "applied", adds=True)
+    before = applied.count()
+    assert before == applied.distinct().count()
+    assert rows_of(rollup.merge_product_stats(spark, sf001, f"{scratch}/out")) == rows_of(grown)
+    assert stored_table(spark, f"{scratch}/out", "applied", adds=True).count() == before
+
+
 def test_deleted_ingredients_leave_every_stored_table(spark, sf001, scratch):
     gone = {r.ingredient_id for r in catalog.delete_ingredients(spark, sf001, scratch).filter("outcome = 'deleted'").collect()}
     assert gone

@@ -115,9 +115,28 @@ def test_stock_alert_stream_equals_batch(spark, sf, scratch):
     got = stock.live_alerts(spark, t.ingredients, out)
     assert rows_of(got.select("id", "closing_quantity")) == rows_of(
         closing.select(F.col("ingredient_id").alias("id"), "closing_quantity"))
-    logged = spark.read.parquet(os.path.join(out, "log"))
-    valid, _ = ledger.classify_movements(t.stock_movements.dropDuplicates(["seq"]), t.ingredients)
-    assert logged.count() == valid.count() == logged.select("seq").distinct().count()
+    log = ledger.stock_ledger(t.ingredients, t.stock_movements)[0]
+    live = stock.live_log(spark, out)
+    assert live.columns == log.columns and rows_of(live) == rows_of(log)
+
+
+def test_interrupted_rollup_start_is_done_again(spark, sf, scratch):
+    """The base is there without the mark that it is whole, as a stop during the first write leaves it."""
+    t = Tables(spark, sf)
+    out, cp = os.path.join(scratch, "out"), os.path.join(scratch, "cp")
+    spark.createDataFrame([], orders.ROLLUP_SCHEMA).write.parquet(os.path.join(out, "base"))
+    staged, add_rest = _staged(spark, sf, "order_requests", scratch)
+    add_rest()
+    orders.start_product_stats(stream_table(spark, staged, "order_requests"), t.orders, t.items, t.products, out, cp)
+    events = lifecycle.completion_events(t.orders, t.order_requests)
+    assert rows_of(orders.current_rollup(spark, out)) == rows_of(rollup.merge_product_stats(None, t.orders, t.items, t.products, events)[0])
+
+
+def test_order_streams_keep_no_state_in_python(spark, sf):
+    t = Tables(spark, sf)
+    for state in (orders.last_statuses, orders.all_changes):
+        plan = state(t.order_requests, t.orders)._jdf.queryExecution().toString()
+        assert "Python" not in plan and "Pandas" not in plan
 
 
 def test_retried_batch_replaces_its_output(spark, sf, scratch):

@@ -1,10 +1,11 @@
 """Removal of long passages that an earlier document already has, by relative Lempel-Ziv parsing.
 
-The reference that documents are parsed against is every earlier document, indexed by content-defined blocks: runs of
-``BLOCK`` words chosen so that each window of ``WINDOW`` words holds at least one, and equal windows hold the same ones.
+The reference that documents are parsed against is every earlier document, indexed by content-defined blocks: runs of a
+quarter of a window, chosen so that each window holds at least one, and equal windows hold the same ones.
 Around a block lie all windows that hold it. If an earlier document has these whole surroundings, all of them belong to
 a factor copied from there. Only at the boundaries of factors, where surroundings differ, are single windows compared.
-Neighbouring windows then join greedily to maximal factors, and these are the duplicate spans.
+Neighbouring windows then join greedily to maximal factors, and these are the duplicate spans. A text that several
+documents have is parsed once, for the first of them; for all others it is one factor.
 """
 
 from __future__ import annotations
@@ -20,6 +21,13 @@ from pyspark.sql.types import StringType, StructType
 from brewlytics.llm.words import Runs, slices, small_batches, words_of
 from brewlytics.session import materialize
 
+SMALL_ROWS = 1_000_000  # a table of this many pairs of numbers may be sent to every task
+WHOLE = 1 << 40  # beyond the last word of any text
+
+
+def block_words(window: int) -> int:
+    return max(1, window // 4)
+
 
 def _over(values: np.ndarray, width: int, pick) -> np.ndarray:
     """``pick`` (minimum or maximum) over each run of ``width`` values, by doubling."""
@@ -31,7 +39,7 @@ def _over(values: np.ndarray, width: int, pick) -> np.ndarray:
 
 def find_blocks(bounds: np.ndarray, runs: Runs, window: int) -> np.ndarray:
     """Positions of the chosen blocks: those with the least code in some window."""
-    block, n = window // 2, int(bounds[-1])
+    block, n = block_words(window), int(bounds[-1])
     places = window - block + 1
     if n < window:
         return np.zeros(0, np.int64)
@@ -46,7 +54,7 @@ def find_blocks(bounds: np.ndarray, runs: Runs, window: int) -> np.ndarray:
 def surroundings(at: np.ndarray, bounds: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For blocks at these word positions: their text, and where the windows that hold them begin and end."""
     text = np.searchsorted(bounds, at, side="right") - 1
-    before = window - window // 2
+    before = window - block_words(window)
     return text, np.maximum(at - before, bounds[text]), np.minimum(at + window, bounds[text + 1])
 
 
@@ -61,7 +69,7 @@ def _blocks(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
             rows = pa.array(text)
             yield pa.record_batch({
                 "id": part.column("id").take(rows), "body": part.column("body").take(rows),
-                "at": pa.array(at - words.bounds[text]), "block": pa.array(runs.code(at, at + window // 2).view(np.int64)),
+                "at": pa.array(at - words.bounds[text]), "block": pa.array(runs.code(at, at + block_words(window)).view(np.int64)),
                 "around": pa.array(around.view(np.int64))})
 
 
@@ -97,7 +105,7 @@ def _cut(window: int):
             words = words_of(pa.array([text.as_py()], texts.type))
             n = len(words.codes)
             change = np.zeros(n + 1, np.int64)
-            if pairs.is_valid:
+            if pairs.is_valid and n >= window:
                 pairs = pairs.values
                 np.add.at(change, pairs.field("first").to_numpy(zero_copy_only=False), 1)
                 np.add.at(change, np.minimum(pairs.field("last").to_numpy(zero_copy_only=False) + window, n), -1)
@@ -139,9 +147,10 @@ def copied_windows(texts: DataFrame, window: int) -> DataFrame:
              .agg(F.collect_set("first").alias("firsts")))
 
     # A later document that has a whole surrounding has copied all of its windows.
-    before = window - window // 2
+    before = window - block_words(window)
     known = (seen.join(edges, ["block", "around"], "left").where("id < last_id OR firsts IS NOT NULL")
              .select("block", "around", F.col("id").alias("first_id"), "firsts"))
+    known = materialize(known, "known-blocks")  # so that Spark can split the frequent keys of the next join
     found = blocks.join(known, ["block", "around"]).where("id > first_id OR firsts IS NOT NULL")
     some = F.transform("firsts", lambda x: F.struct((F.col("at") + x).alias("first"), (F.col("at") + x).alias("last")))
     reach = F.array(F.struct(F.greatest(F.col("at") - before, F.lit(0)).alias("first"), F.col("at").alias("last")))
@@ -149,6 +158,13 @@ def copied_windows(texts: DataFrame, window: int) -> DataFrame:
     return ranges.groupBy("id", "body").agg(F.flatten(F.collect_list("ranges")).alias("copied"))
 
 
+def _repeated_texts(texts: DataFrame) -> DataFrame:
+    """``body, owner``: the first document of each text that several have."""
+    first = texts.where("id IS NOT NULL").groupBy("body").agg(F.min("id").alias("owner"), F.max("id").alias("last_id"))
+    repeated = materialize(first.where("owner < last_id").select("body", "owner"), "repeated-texts")
+    return F.broadcast(repeated) if repeated.count() <= SMALL_ROWS else repeated
+
+
 def remove_copied_passages(docs: DataFrame, window: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without every word inside ``window`` consecutive words that also stand in a document of smaller id.
 
@@ -161,9 +177,12 @@ def remove_copied_passages(docs: DataFrame, window: int = 50, id_col: str = "doc
     docs = docs.drop(*{"n_words", "n_removed"} - {id_col, text_col})
     body = F.xxhash64(text_col)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), body.alias("body"), F.col(text_col).alias("text"))
-    copied = copied_windows(texts, window)
+    repeated = _repeated_texts(texts)
+    ranges = copied_windows(texts.join(repeated, "body", "left").where("owner IS NULL OR id = owner").drop("owner"), window)
     row = docs.select(F.struct(*docs.columns).alias("row"), F.col(id_col).cast("long").alias("id"), body.alias("body"))
     cut = F.arrow_udf(_cut(window), RESULT)
-    done = row.join(copied, ["id", "body"], "left").select("row", cut(F.col("row")[text_col], "copied").alias("cut"))
+    whole = F.array(F.struct(F.lit(0).cast("long").alias("first"), F.lit(WHOLE).alias("last")))
+    copied = F.when(F.col("id") > F.col("owner"), whole).otherwise(F.col("copied"))
+    done = row.join(ranges, ["id", "body"], "left").join(repeated, "body", "left").select("row", cut(F.col("row")[text_col], copied).alias("cut"))
     names = [F.col("cut.kept").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns]
     return done.select(*names, "cut.n_words", "cut.n_removed")

@@ -19,6 +19,12 @@ STORED = {
         "bottle_capacity decimal(10,2), min_threshold decimal(10,2), created_at timestamp_ntz, "
         "updated_at timestamp_ntz"
     ),
+    "ingredient_costs": (
+        "id bigint, ingredient_id bigint, effective_at timestamp_ntz, pack_unit string, pack_quantity decimal(10,2), "
+        "pack_price decimal(10,2)"
+    ),
+    "unit_conversions": "id bigint, unit string, base_unit string, factor decimal(10,2)",
+    "order_customers": "order_id bigint, customer_id bigint",
     "product_ingredients": "id bigint, product_id bigint, ingredient_id bigint, quantity_needed decimal(10,2)",
     "shop_orders": (
         "id bigint, order_number string, customer_name string, customer_email string, customer_phone string, "
@@ -84,6 +90,9 @@ REQUIRED = {
     "shop_orders": ["id", "order_number", "customer_name", "total_amount", "final_amount"],
     "order_items": ["id", "order_id", "product_id", "product_name", "quantity", "unit_price", "subtotal"],
     "attachments": ["file_name", "size_bytes", "head"],
+    "ingredient_costs": ["id", "ingredient_id", "effective_at", "pack_unit", "pack_quantity", "pack_price"],
+    "unit_conversions": ["id", "unit", "base_unit", "factor"],
+    "order_customers": ["order_id", "customer_id"],
     "order_payloads": ["seq", "ts", "body"],
     "order_requests": ["seq", "ts", "method", "order_id"],
     "stock_movements": ["seq", "ts", "ingredient_id", "change_type", "amount"],

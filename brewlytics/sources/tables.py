@@ -92,6 +92,18 @@ class Tables:
     def attachments(self) -> DataFrame:
         return self.read("attachments")
 
+    @cached_property
+    def ingredient_costs(self) -> DataFrame:
+        return self.read("ingredient_costs")
+
+    @cached_property
+    def unit_conversions(self) -> DataFrame:
+        return self.read("unit_conversions")
+
+    @cached_property
+    def order_customers(self) -> DataFrame:
+        return self.read("order_customers")
+
     @cached_property
     def order_payloads(self) -> DataFrame:
         return self.read("order_payloads")

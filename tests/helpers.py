@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import math
 import os
 
 import duckdb
 
 TABLES = ["products", "ingredients", "product_ingredients", "shop_orders", "order_items", "order_payloads",
           "order_requests", "stock_movements", "carts", "product_requests", "ingredient_requests",
-          "recipe_requests"]
+          "recipe_requests", "ingredient_costs", "unit_conversions", "order_customers"]
 
 
 def duck(source: str) -> duckdb.DuckDBPyConnection:
@@ -49,10 +50,19 @@ def duck_rows(con, sql: str) -> list[tuple]:
     return sorted((tuple(norm(v) for v in r) for r in con.execute(sql).fetchall()), key=repr)
 
 
+def _close(got, want) -> bool:
+    """Equal but for the last digits of floating-point sums, which depend on the order of adding up."""
+    if isinstance(got, float) and isinstance(want, float):
+        return math.isclose(got, want, rel_tol=1e-9, abs_tol=2e-6)
+    if isinstance(got, (list, tuple)) and isinstance(want, (list, tuple)):
+        return len(got) == len(want) and all(map(_close, got, want))
+    return got == want
+
+
 def assert_same_rows(spark_df, con, sql: str):
     got = rows_of(spark_df)
     want = duck_rows(con, sql)
-    if got != want:
+    if got != want and not _close(got, want):
         missing = [r for r in want if r not in got][:5]
         extra = [r for r in got if r not in want][:5]
         raise AssertionError(f"{len(got)} rows vs {len(want)} expected; missing {missing}; extra {extra}")

@@ -1,7 +1,7 @@
 """The main text of web pages, by rules on their blocks in two passes.
 
 The first pass decides what it can: a menu or footer is clutter, and all other blocks go by their length and the density
-of links and stop words. Blocks on which these rules say nothing then take the label of the nearest decided neighbours.
+of links and stop words. A block without any known stop word may be in another language, so its density says nothing. Blocks on which these rules say nothing then take the label of the nearest decided neighbours.
 That a block is in an article counts in its favour in both passes, but drops nothing outside.
 """
 
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -63,11 +63,25 @@ class NamedPart:
     comments: bool
     size: int = 0
     linked: int = 0
+    has_main: bool = False  # main text that also keeps comments: a main element, or an article that is in no other
     has_article: bool = False
+    in_clutter: bool = False  # it or an element around it is clutter
+    in_comments: bool = False
 
-    @property
-    def is_clutter(self) -> bool:
-        return not self.has_article and (self.comments or self.size < SMALL_PART or self.linked > LINKED * self.size)
+
+def _settle_named(parts: list[NamedPart]) -> None:
+    """Add up the sizes from the innermost elements outwards, then pass on inwards what is clutter."""
+    for part in reversed(parts):
+        if outer := part.around:
+            outer.size += part.size
+            outer.linked += part.linked
+            outer.has_main |= part.has_main
+            outer.has_article |= part.has_article
+    for part in parts:
+        spared = part.has_main or part.has_article and not part.comments
+        clutter = not spared and (part.comments or part.size < SMALL_PART or part.linked > LINKED * part.size)
+        part.in_clutter = clutter or bool(part.around and part.around.in_clutter)
+        part.in_comments = clutter and part.comments or bool(part.around and part.around.in_comments)
 
 
 @dataclass
@@ -80,12 +94,6 @@ class Part:
     named: NamedPart | None = None
 
 
-def enclosing(named: NamedPart | None) -> Iterator[NamedPart]:
-    while named:
-        yield named
-        named = named.around
-
-
 @dataclass
 class Block:
     """A run of text without a block's tag inside.
@@ -116,8 +124,9 @@ def _open_part(tag: str, attributes: str, around: Part, articles: int) -> Part:
     if around.label is False or given.get("role", "").lower() in CLUTTER_ROLES:
         return Part(tag, False, around.article, around.named)
     if tag in CONTENT and not comments:
-        for named in enclosing(around.named):
-            named.has_article |= tag == "main" or not named.comments or not around.article
+        if around.named:
+            around.named.has_article = True
+            around.named.has_main |= tag == "main" or not around.article
         return Part(tag, True, articles + 1, around.named)
     if tag in CLUTTER and not (tag == "header" and around.label):  # an article's own header has its title
         return Part(tag, False, around.article, around.named)
@@ -149,6 +158,7 @@ def _visible(page: str) -> Iterator[re.Match]:
 def split_blocks(page: str) -> list[Block]:
     """The page's blocks with text, in order. Tags that are never closed end with the element around them."""
     parts, blocks, links, articles = [Part("")], [Block(None)], 0, 0
+    opened, named = Counter(), []
     for piece in _visible(page):
         if text := piece["text"]:
             text = html.unescape(text) if "&" in text else text
@@ -162,20 +172,26 @@ def split_blocks(page: str) -> list[Block]:
             blocks[-1].pieces.append(" ")
         elif tag in BLOCKS:
             if piece["close"]:
-                at = next((i for i in range(len(parts) - 1, 0, -1) if parts[i].tag == tag), None)
-                parts = parts if at is None else parts[:at]
+                while opened[tag]:
+                    opened[last := parts.pop().tag] -= 1
+                    if last == tag:
+                        break
             elif tag not in EMPTY:
                 if tag in ("p", "li", "td", "th", "tr", "dd", "dt", "option") and parts[-1].tag == tag:
-                    parts.pop()
+                    opened[parts.pop().tag] -= 1
                 parts.append(_open_part(tag, piece["more"], parts[-1], articles))
+                opened[tag] += 1
+                if parts[-1].named is not parts[-2].named:
+                    named.append(parts[-1].named)
                 articles = max(articles, parts[-1].article)
             inner = parts[-1]
             blocks.append(Block(inner.label, inner.article, inner.named, inner.tag in HEADINGS))
     for block in blocks:
         block.text = BLANKS.sub(" ", "".join(block.pieces)).strip()
-        for named in enclosing(block.named):
-            named.size += len(block.text)
-            named.linked += block.linked
+        if block.named:
+            block.named.size += len(block.text)
+            block.named.linked += block.linked
+    _settle_named(named)
     return [block for block in blocks if block.text]
 
 
@@ -190,12 +206,14 @@ def first_pass(block: Block) -> bool | None:
         return False
     density = stop_word_density(block.text)
     is_text = len(block.text) >= LONG and density >= MANY_STOP_WORDS and block.link_density <= LINKED
-    if any(named.is_clutter and (named.comments or not is_text) for named in enclosing(block.named)):
+    if block.named and (block.named.in_comments or block.named.in_clutter and not is_text):
         return False
     if block.link_density > LINKED:
         return None if block.part and (block.heading or block.link_density <= ALL_LINKED) else False
     if len(block.text) < SHORT:
         return None
+    if not density:  # a language whose stop words aren't known: only the length is left to go by
+        return True if len(block.text) >= LONG else None
     if density >= MANY_STOP_WORDS or density >= SOME_STOP_WORDS and (block.part or len(block.text) >= LONG):
         return True
     return None if block.part or density >= SOME_STOP_WORDS else False

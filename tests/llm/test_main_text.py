@@ -1,5 +1,7 @@
 """Main text of small pages; all pages are made up for these tests."""
 
+import time
+
 from brewlytics.llm.main_text import extract, main_text
 
 LONG = "This is what the article is about, and it goes on for a while so that it has the length and the words of a text. " * 2
@@ -51,3 +53,18 @@ def test_layout_names_around_the_main_text_drop_nothing():
     assert extract(f'<div id="has-sidebar"><p>{LONG}</p></div><div class="sidebar">Subscribe</div>') == text
     replies = f'<div id="comments"><article class="comment"><p>{LONG}</p></article></div>'
     assert extract(f"<article><p>{LONG}</p>{replies}</article>{replies}") == text
+
+
+def test_languages_without_known_stop_words():
+    russian = " ".join(["Кошка сидит под столом и смотрит, как падает снег за окном старого дома."] * 4)
+    japanese = "吾輩は猫である。名前はまだ無い。どこで生れたかとんと見当がつかぬ。" * 8
+    for text in (russian, japanese):
+        assert extract(f"<div><a href='/'>Menu</a></div><div>{text}</div>") == text
+        assert extract(f"<p>{text}</p><p>{LONG}</p><p>{text}</p>").split("\n") == [text, " ".join(LONG.split()), text]
+
+
+def test_time_grows_with_the_page():
+    for part in ("<div>x</p>", '<div class="ad">x', "<article><div id='comments'>x"):
+        started = time.process_time()
+        extract(part * 40_000)
+        assert time.process_time() - started < 20

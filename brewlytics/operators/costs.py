@@ -49,7 +49,8 @@ def product_margins(orders: DataFrame, items: DataFrame, products: DataFrame, re
     lines = (distinct_lines(items).join(dated, "order_id").join(products.select(F.col("id").alias("product_id"), "name"), "product_id")
              .select(F.col("id").alias("line_id"), "product_id", "name", "order_date", "quantity", "subtotal"))
     used = lines.join(recipes.select("product_id", "ingredient_id", "quantity_needed"), "product_id")
-    priced = in_force(used, with_periods(prices, ["ingredient_id"], "effective_at", ["id"]).drop("id", "effective_at"), "ingredient_id", "order_date", "left")
+    periods = with_periods(prices, ["ingredient_id"], "effective_at", ["id"]).drop("id", "effective_at")
+    priced = in_force(used, periods, "ingredient_id", "order_date", "left", times=dated)
     cost = F.col("quantity") * F.col("quantity_needed").cast("double") * F.col("unit_cost")
     per_line = priced.groupBy("line_id", "product_id", "order_date").agg(F.sum(cost).alias("cost"), F.bool_or(F.col("unit_cost").isNull()).alias("incomplete"))
     month = F.date_format("order_date", "yyyy-MM").alias("month")

@@ -133,8 +133,8 @@ def judge_documents(docs: DataFrame, model: Model, host_col: str = "source", pat
     """
     small_batches(docs.sparkSession)
     docs = docs.drop(*{"evidence", "score"} - {host_col, path_col, text_col})
-    scored = docs.select(F.col(host_col).alias("host"), F.col(path_col).alias("path"), evidence(model, text_col).alias("evidence"))
+    rows = materialize(docs.select(F.struct(*docs.columns).alias("row"), evidence(model, text_col).alias("evidence")), "judged-texts")
+    scored = rows.select(F.col("row")[host_col].alias("host"), F.col("row")[path_col].alias("path"), "evidence")
     sites = materialize(site_rates(scored), "sites")
-    rows = docs.select(F.struct(*docs.columns).alias("row"), evidence(model, text_col).alias("evidence"))
     same = F.col("row")[host_col].eqNullSafe(F.col("host")) & F.col("row")[path_col].eqNullSafe(F.col("path"))
     return rows.join(sites, same).select("row.*", "evidence", (F.col("evidence") + F.col("shift")).alias("score"))

@@ -8,6 +8,7 @@ records with a summary, into a fresh folder under the session's work folder.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,3 +78,29 @@ SELECT coalesce(o.order_number, '') AS order_number, coalesce(o.customer_name, '
 FROM shop_orders o LEFT JOIN counts c ON c.order_id = o.id
 WHERE CAST(o.order_date AS DATE) BETWEEN DATE '2025-01-01' AND DATE '2025-06-30'
 """
+
+
+def build_report(t: Tables, report_type: str, start: str, end: str) -> DataFrame:
+    """The sales, products or inventory report in its order, without ids. The inventory is today's, whatever the range."""
+    for day in (start, end):
+        dt.date.fromisoformat(day)
+    if report_type == "sales":
+        return sales.sales_report(t.orders, t.items, start, end).select(*SALES_CSV_COLUMNS).orderBy(F.desc("order_date"))
+    if report_type == "products":
+        return sales.product_report(t.products, t.items, t.orders, start, end).drop("product_id", "id").orderBy(F.desc("total_revenue"))
+    if report_type == "inventory":
+        return stock.inventory_report(t.ingredients).drop("id").orderBy(F.asc_nulls_first("percentage"))
+    raise ValueError(f"unknown report type {report_type!r}")
+
+
+def report_exports(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Write each report in each format under ``output`` and return the six summaries."""
+    t, folder = Tables(spark, source), output or new_work_dir(spark, "reports")
+    done = []
+    for report_type in ("sales", "products", "inventory"):
+        report = build_report(t, report_type, REPORT_START, REPORT_END)
+        for fmt in ("csv", "json"):
+            summary = exports.export_report(report, f"{folder}/{report_type}-{fmt}", fmt, report_type, REPORT_START, REPORT_END)
+            done.append(summary.select("report_type", F.lit(fmt).alias("format"), "start_date", "end_date", "generated_at", "total_records",
+                                       F.lit(",".join(report.columns)).alias("column_names")))
+    return reduce(DataFrame.unionByName, done)

@@ -60,10 +60,14 @@ def export_json(report: DataFrame, path: str, report_type: str, start: str, end:
     Records go to ``<path>/records`` and the summary to ``<path>/summary``;
     the summary row is returned, counted from the records as written.
     """
-    spark = report.sparkSession
-    generated_at = generated_at or dt.datetime.now().replace(microsecond=0)
     report.write.mode("errorifexists").option("ignoreNullFields", "false").json(f"{path}/records")
-    written = spark.read.schema(report.schema).json(f"{path}/records")
+    return write_summary(report.sparkSession.read.schema(report.schema).json(f"{path}/records"), path, report_type, start, end, generated_at)
+
+
+def write_summary(written: DataFrame, path: str, report_type: str, start: str, end: str, generated_at: dt.datetime | None = None) -> DataFrame:
+    """Write one row that describes the records read back as ``written`` to ``<path>/summary``, and return it."""
+    spark = written.sparkSession
+    generated_at = generated_at or dt.datetime.now().replace(microsecond=0)
     summary = written.agg(F.count(F.lit(1)).alias("total_records")).select(
         F.lit(report_type).alias("report_type"),
         F.lit(dt.date.fromisoformat(start)).alias("start_date"),
@@ -74,3 +78,12 @@ def export_json(report: DataFrame, path: str, report_type: str, start: str, end:
     summary_schema = "report_type string, start_date date, end_date date, generated_at timestamp_ntz, total_records bigint"
     return spark.read.schema(summary_schema).option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]").json(
         f"{path}/summary")
+
+
+def export_report(report: DataFrame, path: str, fmt: str, report_type: str, start: str, end: str) -> DataFrame:
+    """Write a report as ``csv`` or ``json`` to ``<path>/records`` with its summary beside it, and return the summary."""
+    if fmt == "json":
+        return export_json(report, path, report_type, start, end)
+    if fmt != "csv":
+        raise ValueError(f"unknown format {fmt!r}")
+    return write_summary(export_csv(report, f"{path}/records"), path, report_type, start, end)

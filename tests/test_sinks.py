@@ -3,9 +3,13 @@
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from brewlytics.plans import reports
 from brewlytics.sources import attachments, exports
+from brewlytics.sources.tables import Tables
+from tests.helpers import rows_of
 
 
 def test_csv_quotes_everything_and_keeps_blanks(spark, scratch):
@@ -71,3 +75,18 @@ def test_store_is_screened_by_what_its_files_are_used_for(spark):
         ("a.png", "payment_proof", ""), ("b.png", "product_image", "content"), ("both.pdf", "payment_proof", ""),
         ("both.pdf", "product_image", "extension"), ("uploads/65a1.gif", "staff", "content"),
         ("uploads/payment_1.gif", "payment_proof", "too_large"), ("uploads/products/1.png", "product_image", "content")]
+
+
+def test_every_report_in_both_formats(spark, odd_dir, scratch):
+    rows = {(r.report_type, r.format): r for r in reports.report_exports(spark, odd_dir, scratch).collect()}
+    tables = Tables(spark, odd_dir)
+    assert len(rows) == 6
+    for (kind, fmt), row in rows.items():
+        report = reports.build_report(tables, kind, "2025-01-01", "2025-06-30")
+        assert row.total_records == report.count() > 0 and row.column_names.split(",") == report.columns
+        assert not {"id", "product_id"} & set(report.columns)
+    as_json = spark.read.schema(report.schema).json(f"{scratch}/{kind}-json/records")
+    assert rows_of(as_json) == rows_of(report)
+    for bad in (("stock", "2025-01-01"), ("sales", "January")):
+        with pytest.raises(ValueError):
+            reports.build_report(tables, *bad, "2025-06-30")

@@ -59,6 +59,7 @@ def surroundings(at: np.ndarray, bounds: np.ndarray, window: int) -> tuple[np.nd
 
 
 def _blocks(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's blocks with their surroundings. Where these recur in a text, as in long repetitions, one row lists all places."""
     for batch in batches:
         for part in slices(batch, "text"):
             words = words_of(part.column("text"))
@@ -66,11 +67,17 @@ def _blocks(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
             at = find_blocks(words.bounds, runs, window)
             text, start, stop = surroundings(at, words.bounds, window)
             around = runs.code(start, stop) * np.uint64(2 * window + 1) + (at - start).astype(np.uint64)
-            rows = pa.array(text)
+            block = runs.code(at, at + block_words(window))
+            order = np.lexsort((at, around, block, text))
+            text, block, around, at = text[order], block[order], around[order], at[order]
+            new = np.ones(len(at), bool)
+            new[1:] = (np.diff(text) != 0) | (block[1:] != block[:-1]) | (around[1:] != around[:-1])
+            heads = np.flatnonzero(new)
+            rows, ends = pa.array(text[heads]), np.append(heads, len(at)).astype(np.int32)
             yield pa.record_batch({
                 "id": part.column("id").take(rows), "body": part.column("body").take(rows),
-                "at": pa.array(at - words.bounds[text]), "block": pa.array(runs.code(at, at + block_words(window)).view(np.int64)),
-                "around": pa.array(around.view(np.int64))})
+                "places": pa.ListArray.from_arrays(ends, at - words.bounds[text]), "block": pa.array(block[heads].view(np.int64)),
+                "around": pa.array(around[heads].view(np.int64))})
 
 
 def _windows(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,8 +139,9 @@ def copied_windows(texts: DataFrame, window: int) -> DataFrame:
     ``texts`` has a numeric ``id``, the ``text`` and ``body``, a code of the text that tells rows of one id apart.
     """
     blocks = materialize(texts.where("id IS NOT NULL").select("id", "body", "text").mapInArrow(
-        functools.partial(_blocks, window), "id long, body long, at long, block long, around long"), "blocks")
-    seen = blocks.groupBy("block", "around").agg(F.min(F.struct("id", "body", "at")).alias("first"), F.max("id").alias("last_id"))
+        functools.partial(_blocks, window), "id long, body long, places array<long>, block long, around long"), "blocks")
+    first = F.min(F.struct("id", "body", F.col("places")[0].alias("at")))
+    seen = blocks.groupBy("block", "around").agg(first.alias("first"), F.max("id").alias("last_id"))
     seen = materialize(seen.select("block", "around", "first.*", "last_id"), "surroundings")
 
     # Boundaries: blocks with several surroundings, of which each is looked at in the first document that has it.
@@ -152,8 +160,8 @@ def copied_windows(texts: DataFrame, window: int) -> DataFrame:
              .select("block", "around", F.col("id").alias("first_id"), "firsts"))
     known = materialize(known, "known-blocks")  # so that Spark can split the frequent keys of the next join
     found = blocks.join(known, ["block", "around"]).where("id > first_id OR firsts IS NOT NULL")
-    some = F.transform("firsts", lambda x: F.struct((F.col("at") + x).alias("first"), (F.col("at") + x).alias("last")))
-    reach = F.array(F.struct(F.greatest(F.col("at") - before, F.lit(0)).alias("first"), F.col("at").alias("last")))
+    some = F.flatten(F.transform("places", lambda at: F.transform("firsts", lambda x: F.struct((at + x).alias("first"), (at + x).alias("last")))))
+    reach = F.transform("places", lambda at: F.struct(F.greatest(at - before, F.lit(0)).alias("first"), at.alias("last")))
     ranges = found.select("id", "body", F.when(F.col("id") > F.col("first_id"), reach).otherwise(some).alias("ranges"))
     return ranges.groupBy("id", "body").agg(F.flatten(F.collect_list("ranges")).alias("copied"))
 

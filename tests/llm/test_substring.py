@@ -42,6 +42,7 @@ def made_up_rows(rng):
             words += rng.choice([part, part[a:], part[:a], [word() for _ in range(rng.randrange(30))]])
         texts.append(rng.choice([" ", "\n", " \t"]).join(words))
     texts += texts[6:20]
+    texts += ["a b c " * 70, "start " + "a b c " * 50, "b c " + "a b c " * 40 + "end"]
     rng.shuffle(texts)
     return list(enumerate(texts)) + [(5, texts[9]), (5, texts[5]), (None, texts[12])]
 

@@ -28,3 +28,17 @@ def with_previous(df: DataFrame, key: str, order: list[str], value: str, chunk:
     d = d.join(last.select(key, "_chunk", "_prev_chunk"), [key, "_chunk"])
     prev = F.when(F.col("_prev_in").isNotNull(), F.col("_prev_in.v")).otherwise(F.col("_prev_chunk.v"))
     return d.withColumn(name, prev).drop("_chunk", "_prev_in", "_prev_chunk")
+
+
+def with_latest(df: DataFrame, key: str, order: list[str], value: str, chunk: Column, name: str) -> DataFrame:
+    """Add ``name``: the last non-null ``value`` of the same ``key`` up to and including each row, in ``order``.
+
+    ``chunk`` is that of :func:`with_previous`.
+    """
+    d = df.withColumn("_chunk", chunk)
+    upto = Window.partitionBy(key, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    d = d.withColumn("_latest_in", F.last(value, ignorenulls=True).over(upto))
+    last = d.groupBy(key, "_chunk").agg(F.max_by(value, F.when(F.col(value).isNotNull(), F.struct(*order))).alias("_last"))
+    before = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    last = last.withColumn("_latest_before", F.last("_last", ignorenulls=True).over(before)).drop("_last")
+    return d.join(last, [key, "_chunk"]).withColumn(name, F.coalesce("_latest_in", "_latest_before")).drop("_chunk", "_latest_in", "_latest_before")

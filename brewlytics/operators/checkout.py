@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brewlytics.functions.text import is_blank, trim_blanks
+from brewlytics.sources.schemas import PROOF_METHODS
 
 # Add-on prices in pesos, as offered on the menu.
 ADD_ON_PRICES = {"Extra Shot": "20.00", "Caramel": "15.00", "Vanilla": "10.00", "Whipped": "15.00"}
@@ -25,7 +26,6 @@ CUSTOM_TEXT_PRICE = "20.00"
 STUDENT_DISCOUNT = "0.10"
 DEFAULT_SIZE = "medium"
 DEFAULT_TEMPERATURE = "iced"
-PROOF_METHODS = ["card", "online"]
 
 LINE_PRICE = "decimal(10,2)"
 CART_MONEY = "decimal(12,2)"
@@ -35,6 +35,22 @@ def _price_map() -> Column:
     return F.create_map(*chain.from_iterable((F.lit(k), F.lit(v).cast(LINE_PRICE)) for k, v in ADD_ON_PRICES.items()))
 
 
+def extras_price(customizations: Column) -> Column:
+    """The price of what a line's customization text asks for.
+
+    Add-ons stand before the first part that starts with ``Custom:``. All that follows is custom text, commas included.
+    """
+    prices = _price_map()
+    parts = F.transform(F.split(F.coalesce(customizations, F.lit("")), ","), trim_blanks)
+    custom = F.array_position(F.transform(parts, lambda part: part.startswith("Custom:")), True).cast("int")
+    add_ons = F.when(custom > 0, F.slice(parts, 1, F.greatest(custom - 1, F.lit(0)))).otherwise(parts)
+    text = F.array_join(F.slice(parts, F.greatest(custom, F.lit(1)), F.size(parts)), ",")
+    has_text = (custom > 0) & ~is_blank(F.substr(text, F.lit(len("Custom:") + 1)))
+    total = F.aggregate(add_ons, F.lit(0).cast(LINE_PRICE),
+                        lambda sum_, part: (sum_ + F.coalesce(F.try_element_at(prices, part), F.lit(0))).cast(LINE_PRICE))
+    return (total + F.when(has_text, F.lit(CUSTOM_TEXT_PRICE)).otherwise(F.lit("0")).cast(LINE_PRICE)).cast(LINE_PRICE)
+
+
 def cart_lines(carts: DataFrame) -> DataFrame:
     """One row per element of each cart's ``lines``."""
     return carts.select("cart_id", F.explode("lines").alias("ln")).select("cart_id", "ln.*")

@@ -18,16 +18,27 @@ def _unit(col: str):
     return F.upper(F.trim(F.col(col)))
 
 
-def unit_costs(costs: DataFrame, ingredients: DataFrame, conversions: DataFrame) -> DataFrame:
-    """``ingredient_id, effective_at, id, unit_cost``: each price per stock unit, null where units don't convert."""
+def stock_packs(costs: DataFrame, ingredients: DataFrame, conversions: DataFrame) -> DataFrame:
+    """Each price with ``pack_size`` and ``stock_size``, the base units in a pack and in one stock unit.
+
+    Both sizes are exact decimals, and null where the two units have no common base.
+    """
     known = (conversions.filter("factor > 0").groupBy(_unit("unit").alias("_unit"))
-             .agg(F.min_by(F.struct("base_unit", F.col("factor").cast("double").alias("factor")), "id").alias("_is")))
+             .agg(F.min_by(F.struct("base_unit", "factor"), "id").alias("_is")))
     stock = ingredients.select(F.col("id").alias("ingredient_id"), _unit("unit").alias("_unit"))
     stock = stock.join(known, "_unit", "left").select("ingredient_id", F.col("_is").alias("_stock"))
     packs = costs.filter("pack_quantity > 0 AND pack_price > 0").withColumn("_unit", _unit("pack_unit"))
     packs = packs.join(known, "_unit", "left").join(stock, "ingredient_id")
-    cost = F.col("pack_price").cast("double") * F.col("_stock.factor") / (F.col("pack_quantity").cast("double") * F.col("_is.factor"))
-    return packs.select("ingredient_id", "effective_at", "id", F.when(F.col("_is.base_unit") == F.col("_stock.base_unit"), cost).alias("unit_cost"))
+    alike = F.col("_is.base_unit") == F.col("_stock.base_unit")
+    return packs.select("ingredient_id", "effective_at", "id", "pack_price",
+                        F.when(alike, F.col("pack_quantity") * F.col("_is.factor")).alias("pack_size"),
+                        F.when(alike, F.col("_stock.factor")).alias("stock_size"))
+
+
+def unit_costs(costs: DataFrame, ingredients: DataFrame, conversions: DataFrame) -> DataFrame:
+    """``ingredient_id, effective_at, id, unit_cost``: each price per stock unit, null where units don't convert."""
+    cost = F.col("pack_price").cast("double") * F.col("stock_size").cast("double") / F.col("pack_size").cast("double")
+    return stock_packs(costs, ingredients, conversions).select("ingredient_id", "effective_at", "id", cost.alias("unit_cost"))
 
 
 def stock_valuation(ingredients: DataFrame, closing: DataFrame, prices: DataFrame) -> DataFrame:

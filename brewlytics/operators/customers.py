@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from brewlytics.functions.components import connected_components
 from brewlytics.functions.numbers import MONEY_SUM
+from brewlytics.functions.text import trim_blanks
+from brewlytics.operators.orders import audit_emails
 from brewlytics.operators.sales import is_completed
 
 
@@ -50,3 +53,27 @@ def customer_retention(orders: DataFrame) -> DataFrame:
     return (counts.withColumn("cohort_size", size)
             .select(cohort.alias("cohort"), "months_since", "cohort_size", "active_customers",
                     (F.col("active_customers") / F.col("cohort_size")).alias("retention")))
+
+
+def contact_keys(orders: DataFrame) -> DataFrame:
+    """``id, key``: what an order shares with others of the same person, a valid email or a name with its phone number."""
+    plain = lambda column: F.lower(trim_blanks(F.col(column)))
+    orders = orders.select("id", plain("customer_email").alias("customer_email"), plain("customer_name").alias("name"),
+                           F.regexp_replace("customer_phone", "[^0-9]", "").alias("digits"))
+    emails = orders.join(audit_emails(orders).filter("email_status = 'valid'"), "id").select("id", F.struct("customer_email", F.lit("")).alias("key"))
+    named = orders.filter("name NOT IN ('', 'walk-in') AND digits <> ''").select("id", F.struct("name", "digits").alias("key"))
+    return emails.union(named)
+
+
+def link_customers(orders: DataFrame) -> DataFrame:
+    """Each order's person, named by the lowest order id, and how many orders that person has.
+
+    Orders that share a contact key are linked to the first of them, never to each other, so a contact that very many
+    orders share costs one link per order. Links then chain into persons.
+    """
+    keys = contact_keys(orders)
+    first = keys.groupBy("key").agg(F.min("id").alias("first"))
+    persons = connected_components(keys.join(first, "key").select("id", "first"))
+    linked = (orders.select("id").join(persons.withColumnRenamed("node", "id"), "id", "left")
+              .select(F.col("id").alias("order_id"), F.coalesce("component", "id").alias("person_id")))
+    return linked.join(linked.groupBy("person_id").agg(F.count("*").alias("person_orders")), "person_id").select("order_id", "person_id", "person_orders")

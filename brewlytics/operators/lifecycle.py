@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brewlytics.functions.ordering import ordered_index
 from brewlytics.functions.sequencing import with_previous
 from brewlytics.functions.text import trim_blanks
 from brewlytics.sources.schemas import ORDER_STATUSES
@@ -116,3 +117,27 @@ def delete_orders(orders: DataFrame, items: DataFrame, requests: DataFrame
     remaining_orders = orders.join(removed, "id", "left_anti")
     remaining_items = items.join(removed.withColumnRenamed("id", "order_id"), "order_id", "left_anti")
     return outcomes, remaining_orders, remaining_items
+
+
+def order_turnaround(orders: DataFrame, requests: DataFrame) -> DataFrame:
+    """Per hour of ordering: how many orders were answered and completed, and the waits that half and nine tenths don't exceed.
+
+    Only orders that are stored as pending count, since for others the first changes are unknown. Waits are put in order
+    over all tasks and read at their positions, so the figures are exact for any number of orders.
+    """
+    valid, _ = classify_status_changes(orders, requests)
+    when = lambda condition: F.min(F.when(condition, F.col("ts")))
+    first = valid.groupBy("order_id").agg(when(F.col("status") != "pending").alias("answer"), when(F.col("status") == "completed").alias("completion"))
+    placed = (orders.filter("status = 'pending' AND order_date IS NOT NULL").select(F.col("id").alias("order_id"), "order_date")
+              .join(first, "order_id", "left").withColumn("hour", F.hour("order_date")))
+    seconds = lambda end: F.expr(f"CAST(CAST({end} - order_date AS INTERVAL SECOND) AS DECIMAL(18,6))").cast("double")
+    waits = placed.select("order_id", "hour", F.explode(F.array(*[
+        F.struct(F.lit(kind).alias("kind"), F.when(F.col(kind).isNotNull(), F.greatest(seconds(kind) / 60, F.lit(0.0))).alias("minutes")) for kind in ("answer", "completion")])).alias("wait"))
+    waits = ordered_index(waits.select("order_id", "hour", "wait.*").filter("minutes IS NOT NULL"), [F.col("minutes"), F.col("order_id")], groups=["hour", "kind"])
+    counts = waits.groupBy("hour", "kind").agg(F.count("*").alias("n"))
+    at = lambda tenths: F.max(F.when(F.col("position") == F.expr(f"(n * {tenths} + 9) DIV 10"), F.col("minutes")))
+    figures = waits.join(counts, ["hour", "kind"]).groupBy("hour", "kind").agg(at(5).alias("median"), at(9).alias("p90"))
+    of = lambda kind, figure: F.max(F.when(F.col("kind") == kind, F.col(figure)))
+    figures = figures.groupBy("hour").agg(*[of(kind, figure).alias(f"{figure}_{kind}_minutes") for kind in ("answer", "completion") for figure in ("median", "p90")])
+    totals = placed.groupBy("hour").agg(F.count("*").alias("orders"), F.count("answer").alias("answered"), F.count("completion").alias("completed"))
+    return totals.join(figures, "hour", "left").select("hour", "orders", "answered", "completed", *figures.columns[1:])

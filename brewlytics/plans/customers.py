@@ -21,6 +21,10 @@ def customer_retention(spark: SparkSession, source: str) -> DataFrame:
     return customers.customer_retention(_orders(spark, source))
 
 
+def link_customers(spark: SparkSession, source: str) -> DataFrame:
+    return customers.link_customers(Tables(spark, source).orders)
+
+
 _ORDERS = """
     placed AS (SELECT o.id, o.order_date, o.final_amount, nullif(c.customer_id, 0) AS customer_id
                FROM shop_orders o LEFT JOIN order_customers c ON c.order_id = o.id WHERE o.status = 'completed')"""

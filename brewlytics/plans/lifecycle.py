@@ -31,6 +31,11 @@ def delete_orders(spark: SparkSession, source: str, output: str | None = None) -
     return save_results("delete-orders", output, outcomes, shop_orders=orders, order_items=items)
 
 
+def order_turnaround(spark: SparkSession, source: str) -> DataFrame:
+    t = Tables(spark, source)
+    return lifecycle.order_turnaround(t.orders, t.order_requests)
+
+
 # Valid changes in order with the status before each (stored status for the first).
 _SEQUENCED_CHANGES = """
     valid AS (
@@ -77,3 +82,14 @@ SELECT d.seq, d.order_id, (d.k = 1 AND o.id IS NOT NULL) AS found,
        CAST(CASE WHEN d.k = 1 AND o.id IS NOT NULL THEN coalesce(l.n, 0) ELSE 0 END AS BIGINT) AS lines_removed
 FROM d LEFT JOIN shop_orders o ON o.id = d.order_id LEFT JOIN lines l ON l.order_id = d.order_id
 """
+
+ORDER_TURNAROUND_SQL = f"""
+WITH {_SEQUENCED_CHANGES},
+    first AS (SELECT order_id, min(ts) FILTER (status <> 'pending') AS answer, min(ts) FILTER (status = 'completed') AS done FROM valid GROUP BY 1),
+    waits AS (SELECT hour(o.order_date) AS hour, greatest(epoch_us(f.answer) - epoch_us(o.order_date), 0) / 6e7 AS answer,
+                     greatest(epoch_us(f.done) - epoch_us(o.order_date), 0) / 6e7 AS done, f.answer AS answered, f.done AS completed
+              FROM shop_orders o LEFT JOIN first f ON f.order_id = o.id WHERE o.status = 'pending' AND o.order_date IS NOT NULL),
+    lists AS (SELECT hour, count(*) AS n, list_sort(list(answer) FILTER (answered IS NOT NULL)) AS a,
+                     list_sort(list(done) FILTER (completed IS NOT NULL)) AS d FROM waits GROUP BY 1)
+SELECT CAST(hour AS INTEGER), n, coalesce(len(a), 0), coalesce(len(d), 0),
+       a[(len(a) + 1) // 2], a[(9 * len(a) + 9) // 10], d[(len(d) + 1) // 2], d[(9 * len(d) + 9) // 10] FROM lists"""

@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brewlytics.functions.text import is_blank, trim_blanks
+from brewlytics.sources.schemas import PROOF_METHODS
+
 MAX_BYTES = 5 * 1024 * 1024
 
 # File signatures, as upper-case hex of the leading bytes.
@@ -103,3 +106,22 @@ def screen_store(files: DataFrame, proofs: DataFrame, images: DataFrame) -> Data
     files = files.join(uses, "path", "left").withColumn("policy", F.coalesce("used_as", upload_policy(F.col("path"))))
     reason = F.coalesce(*[F.when(F.col("policy") == name, failed_rule(name)) for name in POLICIES])
     return _verdicts(files, F.col("policy"), reason)
+
+
+def audit_proofs(orders: DataFrame, files: DataFrame) -> DataFrame:
+    """Whether each card or online order has a proof of its own: ``order_id, verdict, first_order_id``.
+
+    ``first_order_id`` is the earliest order whose file has the same content. Of files with one name the newest row counts.
+    Orders without a proof never take part in a join, however many they are.
+    """
+    paid = (orders.filter(F.lower(trim_blanks(F.col("payment_method"))).isin(*PROOF_METHODS))
+            .select(F.col("id").alias("order_id"), "order_date", F.col("payment_proof").alias("file_name")))
+    stored = files.groupBy("file_name").agg(F.max_by(F.struct("size_bytes", "checksum"), "id").alias("file")).select("file_name", "file.*")
+    named = paid.filter(~is_blank(F.col("file_name"))).join(stored, "file_name", "left")
+    earliest = F.min_by("order_id", F.struct(F.col("order_date").isNull(), "order_date", "order_id")).alias("first_order_id")
+    first = named.filter("checksum IS NOT NULL").groupBy("checksum").agg(earliest)
+    verdict = (F.when(F.col("checksum").isNull(), "no_file").when(F.col("size_bytes") > MAX_BYTES, "too_large")
+               .when(~extension(F.col("file_name")).isin(*POLICIES["payment_proof"]["extensions"]), "bad_type")
+               .when(F.col("first_order_id") != F.col("order_id"), "reused").otherwise("ok"))
+    without = paid.filter(is_blank(F.col("file_name"))).select("order_id", F.lit("no_proof").alias("verdict"), F.lit(None).cast("bigint").alias("first_order_id"))
+    return named.join(first, "checksum", "left").select("order_id", verdict.alias("verdict"), "first_order_id").union(without)

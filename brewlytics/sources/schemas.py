@@ -114,6 +114,7 @@ DEFAULTS = {
 PRODUCT_CATEGORIES = ["brewed", "milk", "soda"]
 ORDER_STATUSES = ["pending", "approved", "completed", "rejected"]
 PAYMENT_METHODS = ["cash", "card", "online"]
+PROOF_METHODS = ["card", "online"]  # methods that need a proof of payment
 PAYMENT_STATUSES = ["pending", "paid"]
 STOCK_CHANGE_TYPES = ["deduction", "restock", "adjustment"]
 

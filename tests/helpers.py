@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = ["products", "ingredients", "product_ingredients", "shop_orders", "order_items", "order_payloads",
           "order_requests", "stock_movements", "carts", "product_requests", "ingredient_requests",
-          "recipe_requests", "ingredient_costs", "unit_conversions", "order_customers"]
+          "recipe_requests", "ingredient_costs", "unit_conversions", "order_customers", "attachments"]
 
 
 def duck(source: str) -> duckdb.DuckDBPyConnection:

@@ -30,15 +30,16 @@ def with_previous(df: DataFrame, key: str, order: list[str], value: str, chunk:
     return d.withColumn(name, prev).drop("_chunk", "_prev_in", "_prev_chunk")
 
 
-def with_latest(df: DataFrame, key: str, order: list[str], value: str, chunk: Column, name: str) -> DataFrame:
-    """Add ``name``: the last non-null ``value`` of the same ``key`` up to and including each row, in ``order``.
+def with_latest(df: DataFrame, key: str, order: list[str], values: dict[str, str], chunk: Column) -> DataFrame:
+    """Add a column for each of ``values`` (new name: column): its last non-null value up to and including each row.
 
-    ``chunk`` is that of :func:`with_previous`.
+    ``key``, ``order`` and ``chunk`` are those of :func:`with_previous`.
     """
     d = df.withColumn("_chunk", chunk)
     upto = Window.partitionBy(key, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    d = d.withColumn("_latest_in", F.last(value, ignorenulls=True).over(upto))
-    last = d.groupBy(key, "_chunk").agg(F.max_by(value, F.when(F.col(value).isNotNull(), F.struct(*order))).alias("_last"))
     before = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    last = last.withColumn("_latest_before", F.last("_last", ignorenulls=True).over(before)).drop("_last")
-    return d.join(last, [key, "_chunk"]).withColumn(name, F.coalesce("_latest_in", "_latest_before")).drop("_chunk", "_latest_in", "_latest_before")
+    last = d.groupBy(key, "_chunk").agg(*[F.max_by(c, F.when(F.col(c).isNotNull(), F.struct(*order))).alias(f"_last_{name}") for name, c in values.items()])
+    last = last.select(key, "_chunk", *[F.last(f"_last_{name}", ignorenulls=True).over(before).alias(f"_last_{name}") for name in values])
+    d = d.select("*", *[F.last(c, ignorenulls=True).over(upto).alias(f"_in_{name}") for name, c in values.items()]).join(last, [key, "_chunk"])
+    found = {name: F.coalesce(f"_in_{name}", f"_last_{name}") for name in values}
+    return d.withColumns(found).drop("_chunk", *[f"_{part}_{name}" for part in ("in", "last") for name in values])

@@ -47,5 +47,5 @@ def resubmitted_orders(checked: DataFrame) -> DataFrame:
     sent = with_previous(sent, "body", ["ts", "seq"], "ts", day, "previous_ts")
     repeats = F.coalesce(F.expr(f"ts <= previous_ts + INTERVAL {RETRY_SECONDS} SECONDS"), F.lit(False))
     sent = sent.withColumn("start", F.when(~repeats, F.col("seq")))
-    chained = with_latest(sent, "body", ["ts", "seq"], "start", day, "original_seq")
+    chained = with_latest(sent, "body", ["ts", "seq"], {"original_seq": "start"}, day)
     return chained.filter("start IS NULL").select("seq", "original_seq", "final_amount")

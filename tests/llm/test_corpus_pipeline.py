@@ -26,6 +26,20 @@ def test_stages_drop_copies_and_keep_the_rest(spark, tmp_path):
     assert {1, 5} <= {r.doc_id for r in packed.collect()}
 
 
+def test_stages_leave_other_columns_alone(spark, tmp_path):
+    """Columns named like those that the stages add and read come out as they went in."""
+    names = ["score", "evidence", "n_words", "n_removed", "target", "taken", "source_size", "words_in_text", "id", "body"]
+    shared = " ".join(f"s{i}" for i in range(60))
+    rows = [(i, f"{shared} " + " ".join(f"{i}w{j}" for j in range(90)), "en", "web", 9, *[f"{name}{i}" for name in names]) for i in range(6)]
+    docs = spark.createDataFrame(rows, SCHEMA + "".join(f", {name} string" for name in names))
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        done = stage(spark, docs, str(tmp_path))
+        assert done.columns == docs.columns
+        got = {r.doc_id: tuple(r[name] for name in names) for r in done.collect()}
+        assert got and all(values == tuple(f"{name}{i}" for name in names) for i, values in got.items())
+
+
 def test_empty_table(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")

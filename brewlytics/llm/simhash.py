@@ -136,22 +136,23 @@ def close_prints(prints: DataFrame) -> DataFrame:
     """Links ``a, b`` that connect all of the distinct fingerprints ``print, weight`` that chains of close ones connect.
 
     In each bucket all are first compared with the one of most weight. Afterwards only those that are still in different
-    groups are compared, so a crowd of near copies doesn't cost all its pairs.
+    groups are compared, so a crowd of near copies doesn't cost all its pairs. All tables grow with the fingerprints, so
+    joins are merged: a side that is small when compressed could still overfill the driver on its way to all tasks.
     """
     keys = prints.mapInArrow(_keys, "key long, print long, weight long, asks boolean")
     top = F.max(F.struct("weight", "print"))
     met = keys.groupBy("key").agg(top.alias("top"), F.min("print").alias("low"), F.max("print").alias("high")).where("low < high")
-    shared = materialize(keys.join(met.select("key", F.col("top.print").alias("centre")), "key"), "buckets")
+    shared = materialize(keys.join(met.select("key", F.col("top.print").alias("centre")).hint("merge"), "key"), "buckets")
     links = materialize(shared.where("print <> centre").where(_close("print", "centre"))
                         .select(F.col("print").alias("a"), F.col("centre").alias("b")).distinct(), "links")
 
     groups = connected_components(links)
-    placed = shared.join(groups, F.col("print") == F.col("node"), "left").select("key", "print", "asks", F.coalesce("component", "print").alias("of"))
+    placed = shared.join(groups.hint("merge"), F.col("print") == F.col("node"), "left").select("key", "print", "asks", F.coalesce("component", "print").alias("of"))
     placed = materialize(placed, "grouped-buckets")
     split = placed.groupBy("key").agg(F.min("of").alias("low"), F.max("of").alias("high")).where("low < high").select("key")
-    placed = placed.join(split, "key", "left_semi")
+    placed = placed.join(split.hint("merge"), "key", "left_semi")
     ask, answer = placed.where("asks").alias("ask"), placed.where("NOT asks").alias("answer")
-    between = (ask.join(answer, "key").where("ask.print < answer.print AND ask.of <> answer.of").where(_close("ask.print", "answer.print"))
+    between = (ask.join(answer.hint("merge"), "key").where("ask.print < answer.print AND ask.of <> answer.of").where(_close("ask.print", "answer.print"))
                .select(F.col("ask.print").alias("a"), F.col("answer.print").alias("b")))
     return links.union(between.distinct())
 
@@ -168,7 +169,7 @@ def simhash_groups(docs: DataFrame, n: int = 3, id_col: str = "doc_id", text_col
     rows = materialize(texts, "fingerprints")
     prints = materialize(rows.groupBy("print").agg(F.count("*").alias("weight"), F.min("id").alias("id")), "distinct-fingerprints")
     groups = connected_components(close_prints(prints.select("print", "weight")))
-    named = prints.join(groups, F.col("print") == F.col("node"), "left").select("print", "id", F.coalesce("component", "print").alias("of"))
+    named = prints.join(groups.hint("merge"), F.col("print") == F.col("node"), "left").select("print", "id", F.coalesce("component", "print").alias("of"))
     least = named.groupBy("of").agg(F.min("id").alias("component"))
-    return (rows.join(named.join(least, "of").select("print", "component"), "print")
+    return (rows.join(named.join(least.hint("merge"), "of").select("print", "component").hint("merge"), "print")
             .select("id", F.col("print").alias("fingerprint"), "component"))

@@ -7,7 +7,9 @@ import numpy as np
 import pytest
 import xxhash
 
-from brewlytics.llm.simhash import codewords, fingerprint_of, fuzzy_keys, simhash_groups
+from brewlytics.functions.components import _to_root, _to_smallest
+from brewlytics.llm.simhash import close_prints, codewords, fingerprint_of, fuzzy_keys, simhash_groups
+from brewlytics.session import materialize
 
 
 def simple_print(text):
@@ -80,3 +82,14 @@ def test_long_text_is_read_to_its_end():
 def test_small_tables(spark, rows):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert sorted(map(tuple, simhash_groups(docs).collect())) == brute_force(rows)
+
+
+def test_tables_that_grow_with_the_documents_are_not_sent_to_every_task(spark, capsys):
+    """Made-up texts, so few that Spark would broadcast them if it were left to it."""
+    docs = spark.createDataFrame([(i, f"w{i // 2} x{i // 2} y{i // 2} z{i // 2}") for i in range(20)], "doc_id long, text string")
+    prints = spark.createDataFrame([(i, 1) for i in range(20)], "print long, weight long")
+    links = materialize(spark.createDataFrame([(i + 1, i) for i in range(20)], "node long, near long"), "links")
+    for table in (simhash_groups(docs), close_prints(prints), _to_smallest(_to_root(links))):
+        table.explain()
+        plan = capsys.readouterr().out
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan

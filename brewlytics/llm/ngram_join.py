@@ -22,7 +22,7 @@ from pyspark.sql.types import LongType
 
 from brewlytics.functions.components import connected_components
 from brewlytics.llm.words import Runs, mix, slices, small_batches, words_of
-from brewlytics.session import materialize
+from brewlytics.session import discard, materialize
 
 SHORT_MATCHES = 3  # shared short lists that a candidate must have; the method's threshold less its long lists
 CENTRES = 8  # texts of a list that all others on it are compared with first
@@ -234,16 +234,19 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str =
     order = np.argsort(frequent)
     level = np.log2(often["times"].to_numpy(np.float64)).astype(np.uint64)[order]
 
-    lists = materialize(texts.mapInArrow(_short_lists(n, percent, frequent[order], level), "gram long, code long, n long, marks array<long>"), "lists")
-    shared = lists.groupBy("gram").agg(F.min("code").alias("low"), F.max("code").alias("high")).where("low <> high")
-    lists = materialize(lists.join(shared, "gram", "left_semi").distinct(), "shared-lists")
-    length = lists.groupBy("gram").agg(F.count("*").alias("length"))
-    on_lists = lists.join(length, "gram").groupBy("code").agg(F.count("*").alias("n_lists"), F.sum("length").alias("weight"))
-    lists = materialize(lists.join(on_lists, "code"), "weighed-lists")
+    every = materialize(texts.mapInArrow(_short_lists(n, percent, frequent[order], level), "gram long, code long, n long, marks array<long>"), "lists")
+    several = every.groupBy("gram").agg(F.min("code").alias("low"), F.max("code").alias("high")).where("low <> high")
+    shared = materialize(every.join(several, "gram", "left_semi").distinct(), "shared-lists")
+    discard(every)
+    length = shared.groupBy("gram").agg(F.count("*").alias("length"))
+    on_lists = shared.join(length, "gram").groupBy("code").agg(F.count("*").alias("n_lists"), F.sum("length").alias("weight"))
+    lists = materialize(shared.join(on_lists, "code"), "weighed-lists")
+    discard(shared)
 
     firsts = sets.where("n > 0").groupBy("code").agg(F.min("id").alias("id"))
     links = materialize(_similar(materialize(_to_centres(lists, percent), "pairs"), texts, firsts, n, percent), "links")
     pairs = materialize(_between_groups(lists, connected_components(links), percent), "pairs")
+    discard(lists)
     links = links.union(_similar(pairs, texts, firsts, n, percent))
 
     groups = connected_components(links)

@@ -9,6 +9,7 @@ from array import array
 import numpy as np
 
 MEMO_WORDS = 300_000
+MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"  # without the apostrophe, which can begin a token of its own with the letters behind it
 
 
 class _Memo(dict):
@@ -69,12 +70,12 @@ class TextEncoder:
         """Ids of a word and the space before it; None where the white space around it has a say in them."""
         if self._mode == "keeps" and word != word.strip() or not word:
             return b"" if self._mode == "drops" else None
-        stem = word[:-1] if word[-1] in ".,;:!?" else word
-        if stem.isalpha() and max(stem) < "Ā":  # then the tokenizer's pattern gives these parts
+        stem = word.rstrip(MARKS)
+        if stem.isalpha() and max(stem) < "Ā":  # then the tokenizer's pattern parts it from the marks behind it
+            if stem != word:
+                return (self._spaced if before else self._bare)[stem] + self._bare[word[len(stem):]]
             part = stem.lower() if self._mode == "drops" else before + stem
             tokens = self._tokenizer.model.tokenize(part.translate(self._bytes))
-            if stem != word:
-                tokens += self._tokenizer.model.tokenize(word[-1])
             return array("I", [token.id for token in tokens]).tobytes()
         return self._whole(before + word)
 

@@ -6,7 +6,7 @@ from tokenizers import Tokenizer
 
 from brewlytics.llm.packing import pack_documents
 from brewlytics.llm.token_counts import count_tokens
-from brewlytics.llm.tokens import encoder, tokenizer_path
+from brewlytics.llm.tokens import TextEncoder, encoder, tokenizer_path
 
 TEXTS = ["a  b", " a", "a ", "a\n\nb", "x y z", "don't we'll I'M", "Σίσυφος ΣΑΣ", "éa b", "<|endoftext|> a<|endoftext|>b", "a\t b", "ª º µ ß", "\n", "　a b",
          "日本 語。 ok", "x\x1cy \x1c z", "Größe, naïve? Ja!", "", None, "word " * 3000]
@@ -19,6 +19,16 @@ def test_ids_are_those_of_the_library(name):
         assert np.frombuffer(known.ids(text), "<u4").tolist() == library.encode(text or "", add_special_tokens=False).ids, text
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_a_word_is_encoded_once_whatever_marks_follow_it(name, monkeypatch):
+    known, library = TextEncoder(tokenizer_path(name)), Tokenizer.from_file(tokenizer_path(name))
+    whole, encoded = known._whole, []
+    monkeypatch.setattr(known, "_whole", lambda text: encoded.append(text) or whole(text))
+    text = "so late late, late... late!? late*** late.' late'll. late\"); ##late __ late_1 Übel!! ÜBEL$$$ l'été, LATE]]"
+    assert np.frombuffer(known.ids(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    assert not [part for part in encoded if part.strip() in ("late...", "late!?", "late***", "late\");", "Übel!!", "ÜBEL$$$", "LATE]]")]
+
+
 def test_counts_come_from_the_cache_the_second_time(spark, tmp_path):
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(TEXTS + TEXTS)], "doc_id long, text string, digest string")
     path = tokenizer_path("byte_bpe_50k.json")

@@ -183,6 +183,7 @@ def _meet(one: DataFrame, two: DataFrame, condition: str, percent: int) -> DataF
     """Pairs ``a, b, n_a, n_b`` (a < b) of texts from either table that are met on enough common lists.
 
     ``condition`` compares a row of ``one`` and of ``two`` and must hold for one order of a pair only on each list.
+    A list of ``one`` stands for ``times`` lists.
     """
     n_a, n_b = F.col("one.n"), F.col("two.n")
     fitting = (100 * F.least(n_a, n_b) >= percent * F.greatest(n_a, n_b)) & (F.least("one.n_lists", "two.n_lists") >= enough(n_a, n_b, percent))
@@ -192,11 +193,23 @@ def _meet(one: DataFrame, two: DataFrame, condition: str, percent: int) -> DataF
     first = F.col("one.code") < F.col("two.code")
     pick = lambda name, a, b: F.when(first, F.col(f"{a}.{name}")).otherwise(F.col(f"{b}.{name}"))
     pairs = pairs.select(pick("code", "one", "two").alias("a"), pick("code", "two", "one").alias("b"),
-                         pick("n", "one", "two").alias("n_a"), pick("n", "two", "one").alias("n_b"))
-    return (pairs.groupBy("a", "b", "n_a", "n_b").agg(F.count("*").alias("met"))
+                         pick("n", "one", "two").alias("n_a"), pick("n", "two", "one").alias("n_b"), "one.times")
+    return (pairs.groupBy("a", "b", "n_a", "n_b").agg(F.sum("times").alias("met"))
             .where(F.col("met") >= enough(F.col("n_a"), F.col("n_b"), percent)).drop("met"))
 
 
+def one_of_like_lists(shared: DataFrame) -> DataFrame:
+    """The lists without those that repeat the texts of another, each with the number of lists that it stands for (``times``).
+
+    Near copies have hundreds of n-grams in common that no other text has. Their lists are all alike, and one of them
+    tells what the others would. Each text gets the number of its lists and the sum of their lengths, repeats included.
+    """
+    length = shared.groupBy("gram").agg(F.count("*").alias("length"), F.bit_xor("code").alias("texts"))
+    on_lists = shared.join(length, "gram").groupBy("code").agg(F.count("*").alias("n_lists"), F.sum("length").alias("weight"))
+    unlike = length.groupBy("length", "texts").agg(F.min("gram").alias("gram"), F.count("*").alias("times")).select("gram", "times")
+    return shared.join(unlike, "gram").join(on_lists, "code")
+
+
 def _to_centres(lists: DataFrame, percent: int) -> DataFrame:
     """Pairs of each text with the texts of its lists that share most with others, one from each part of a list."""
     centres = lists.groupBy("gram", F.pmod("code", F.lit(CENTRES))).agg(F.max(F.struct("weight", "code", "n", "n_lists", "marks")).alias("centre"))
@@ -206,7 +219,7 @@ def _to_centres(lists: DataFrame, percent: int) -> DataFrame:
 def _between_groups(lists: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Pairs on a common list of texts that are in different groups so far."""
     lists = materialize(lists.join(groups, F.col("code") == F.col("node"), "left")
-                        .select("gram", "code", "n", "n_lists", "marks", F.coalesce("component", "code").alias("of")), "grouped-lists")
+                        .select("gram", "times", "code", "n", "n_lists", "marks", F.coalesce("component", "code").alias("of")), "grouped-lists")
     largest = (lists.groupBy("gram", "of").agg(F.count("*").alias("length")).groupBy("gram")
                .agg(F.max(F.struct("length", "of")).alias("top"), F.count("*").alias("groups"))
                .where("groups > 1").select("gram", F.col("top.of").alias("top")))
@@ -238,9 +251,7 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str =
     several = every.groupBy("gram").agg(F.min("code").alias("low"), F.max("code").alias("high")).where("low <> high")
     shared = materialize(every.join(several, "gram", "left_semi").distinct(), "shared-lists")
     discard(every)
-    length = shared.groupBy("gram").agg(F.count("*").alias("length"))
-    on_lists = shared.join(length, "gram").groupBy("code").agg(F.count("*").alias("n_lists"), F.sum("length").alias("weight"))
-    lists = materialize(shared.join(on_lists, "code"), "weighed-lists")
+    lists = materialize(one_of_like_lists(shared), "weighed-lists")
     discard(shared)
 
     firsts = sets.where("n > 0").groupBy("code").agg(F.min("id").alias("id"))

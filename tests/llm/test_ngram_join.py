@@ -6,7 +6,7 @@ import re
 import numpy as np
 import pytest
 
-from brewlytics.llm.ngram_join import set_marks, similar_groups
+from brewlytics.llm.ngram_join import one_of_like_lists, set_marks, similar_groups
 
 
 def brute_force(rows, n, percent):
@@ -59,6 +59,14 @@ def test_crowd_of_near_copies_that_differ_from_each_other(spark):
     assert sorted(map(tuple, similar_groups(docs, 3, 90).collect()), key=repr) == brute_force(rows, 3, 90)
 
 
+def test_lists_of_the_same_texts_are_joined_once(spark):
+    lists = {**dict.fromkeys(range(100, 400), (1, 2)), **dict.fromkeys((5, 6), (1, 2, 3)), 7: (2, 3)}
+    shared = spark.createDataFrame([(gram, code) for gram, codes in lists.items() for code in codes], "gram long, code long")
+    found = {(r.gram, r.code): (r.times, r.n_lists, r.weight) for r in one_of_like_lists(shared).collect()}
+    of_text = {1: (302, 606), 2: (303, 608), 3: (3, 8)}
+    assert found == {(gram, code): (times, *of_text[code]) for gram, times in ((100, 300), (5, 2), (7, 1)) for code in lists[gram]}
+
+
 def test_text_without_id_links_others(spark):
     rows = [(key, " ".join(f"w{i}" for i in range(first, first + 100))) for key, first in ((1, 0), (None, 5), (2, 10))]
     docs = spark.createDataFrame(rows, "doc_id long, text string")

@@ -1,8 +1,9 @@
 """Alignment of two tokenizers over the same texts, by divide and conquer at the ends that their tokens share.
 
 Between two shared ends the tokens of both sides cover the same bytes. An interval is divided at a shared end near its
-middle, which bisection finds in the other tokenizer's ends, and both halves are divided further. An interval without
-a shared end inside is a group. All intervals of a block of texts are divided at the same time.
+middle, which bisection finds in the other tokenizer's ends, and both halves are divided further. In an interval of few
+tokens all ends are looked up at once. An interval without a shared end inside is a group. All intervals of a block of
+texts are divided at the same time.
 
 How often an id of one side is linked to an id of the other, that is, how often their tokens share bytes, is counted over
 all texts. A text needs the counts of its own links only. So links are stored as places in the list of distinct pairs of
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,16 +27,23 @@ from brewlytics.session import materialize
 
 ALIGNED = "id long, n_a long, n_b long, n_groups long, n_links long, groups string, block long, links binary, a int, b int, times long"
 RESULT = "id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
+SMALL = 32  # tokens of an interval that is not divided further
 PROBES = 8  # ends near the middle that are looked up one by one before all in the interval are
 
 
-def _nearest_shared(ends_a: np.ndarray, ends_b: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-    """For each interval of tokens its shared inner end that is nearest to the middle, or -1."""
+def _all_shared(ends_a: np.ndarray, ends_b: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All shared inner ends of intervals of tokens, and the interval of each."""
     size = high - low - 1
     of = np.repeat(np.arange(len(low)), size)
-    at = np.arange(len(of)) - np.repeat(np.cumsum(size) - size, size) + low[of]
-    shared = ends_b[np.searchsorted(ends_b, ends_a[at])] == ends_a[at]
-    of, at = of[shared], at[shared]
+    at = np.arange(len(of)) + np.repeat(low - np.cumsum(size) + size, size)
+    ends = ends_a[at]
+    shared = ends_b[np.searchsorted(ends_b, ends)] == ends
+    return at[shared], of[shared]
+
+
+def _nearest_shared(ends_a: np.ndarray, ends_b: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """For each interval of tokens its shared inner end that is nearest to the middle, or -1."""
+    at, of = _all_shared(ends_a, ends_b, low, high)
     order = np.lexsort((np.abs(2 * at - (low + high)[of]), of))
     of, first = np.unique(of[order], return_index=True)
     nearest = np.full(len(low), -1)
@@ -48,14 +57,18 @@ def shared_ends(ends_a: np.ndarray, ends_b: np.ndarray, bounds_a: np.ndarray, bo
     Ends are byte positions that grow over all texts; text i has the tokens ``bounds[i]`` up to ``bounds[i + 1]``, one at
     least, of the same bytes on both sides.
     """
-    found = [bounds_a[1:] - 1]
+    found, small = [bounds_a[1:] - 1], []
     low, high, low_b, high_b = bounds_a[:-1], bounds_a[1:], bounds_b[:-1], bounds_b[1:]
     step = np.zeros(len(low), np.int64)
     while True:
         open_ = (high - low > 1) & (high_b - low_b > 1) & (step < 2 * (high - low))
+        few = open_ & (high - low <= SMALL)
+        small.append((low[few], high[few]))
+        open_ &= ~few
         low, high, low_b, high_b, step = (x[open_] for x in (low, high, low_b, high_b, step))
         if not len(low):
-            return np.sort(np.concatenate(found))
+            low, high = (np.sort(np.concatenate(side)) for side in zip(*small))  # in the order of the texts, as bisection is faster then
+            return np.sort(np.concatenate([*found, _all_shared(ends_a, ends_b, low, high)[0]]), kind="stable")
         at = (low + high) // 2 - 1 + np.where(step & 1, (step + 1) // 2, -(step // 2))
         inside = (at >= low) & (at < high - 1)
         at = np.where(inside, at, low)
@@ -123,14 +136,30 @@ class Side:
 
     def __init__(self, path: str):
         self._encoder = PieceEncoder(path) if path.endswith(".model") else PlainEncoder(path)
-        self._bytes = self._encoder.token_bytes()
-        self._lengths = np.array([len(b) for b in self._bytes])
-
-    def tokens(self, text: str) -> np.ndarray | None:
-        """The ids of a text, or None if they don't give back a space and the text."""
-        ids = np.frombuffer(self._encoder.ids(text), "<u4")
-        same = b"".join(map(self._bytes.__getitem__, ids.tolist())) == b" " + text.encode()
-        return ids if same and self._lengths[ids].all() else None
+        each = self._encoder.token_bytes()
+        self._bytes = np.frombuffer(b"".join(each), np.uint8)
+        self._lengths = np.array([len(b) for b in each])
+        self._starts = np.cumsum(self._lengths) - self._lengths
+
+    def tokens(self, texts: list[bytes]) -> list[np.ndarray | None]:
+        """The ids of each text, or None if they don't give back a space and the text."""
+        tokens = [np.frombuffer(self._encoder.ids(text.decode()), "<u4") if text else None for text in texts]
+        for i, ids in enumerate(tokens):
+            if ids is not None:
+                lengths = self._lengths[ids]
+                if lengths.sum() != len(texts[i]) + 1 or not lengths.all():
+                    tokens[i] = None
+        kept = [i for i, ids in enumerate(tokens) if ids is not None]
+        if kept:
+            ids = np.concatenate([tokens[i] for i in kept])
+            lengths = self._lengths[ids]
+            place = np.repeat(self._starts[ids] - np.cumsum(lengths) + lengths, lengths)
+            place += np.arange(len(place))
+            same = self._bytes[place] == np.frombuffer(b" " + b" ".join(texts[i] for i in kept), np.uint8)
+            starts = np.cumsum([0, *(len(texts[i]) + 1 for i in kept[:-1])])
+            for wrong in np.flatnonzero(~np.logical_and.reduceat(same, starts)):
+                tokens[kept[wrong]] = None
+        return tokens
 
     def ends(self, ids: np.ndarray) -> np.ndarray:
         return np.cumsum(self._lengths[ids])
@@ -146,15 +175,23 @@ def _side(path: str) -> Side:
     return _SIDES[path]
 
 
+@cache
+def _numbers(digits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All numbers of so many digits at most, with room for a mark behind them: their bytes, which of these are used, and how many."""
+    numbers, powers = np.arange(10 ** digits)[:, None], 10 ** np.arange(digits - 1, -1, -1)
+    text = np.zeros((len(numbers), digits + 1), np.uint8)
+    text[:, :-1] = numbers // powers % 10 + ord("0")
+    used = np.ones(text.shape, dtype=bool)
+    used[:, :-2] = numbers >= powers[:-1]
+    return text, used, used.sum(axis=1)
+
+
 def _digits(ids: np.ndarray, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each id in decimal digits followed by its mark, as bytes, and where each ends."""
-    powers = 10 ** np.arange(len(str(int(ids.max()))) - 1, -1, -1)
-    text = np.empty((len(ids), len(powers) + 1), np.uint8)
-    text[:, :-1] = ids[:, None] // powers % 10 + ord("0")
+    numbers, used, sizes = _numbers(len(str(int(ids.max()))))
+    text = numbers.take(ids, axis=0)
     text[:, -1] = marks
-    used = np.ones(text.shape, dtype=bool)
-    used[:, :-2] = ids[:, None] >= powers[:-1]
-    return text[used], np.cumsum(used.sum(axis=1))
+    return text[used.take(ids, axis=0)], np.cumsum(sizes[ids])
 
 
 def _group_digests(ids_a: np.ndarray, ids_b: np.ndarray, last_a: np.ndarray, last_b: np.ndarray, texts: np.ndarray) -> list[str]:
@@ -175,8 +212,8 @@ def _group_digests(ids_a: np.ndarray, ids_b: np.ndarray, last_a: np.ndarray, las
 
 def _align_block(batch: pa.RecordBatch, block: int, a: Side, b: Side) -> Iterator[pa.RecordBatch]:
     """A row for each text, and one for each distinct pair of linked ids."""
-    texts = batch.column("text").to_pylist()
-    tokens = [(a.tokens(text), b.tokens(text)) if text else (None, None) for text in texts]
+    texts = batch.column("text").cast(pa.binary()).to_pylist()
+    tokens = [*zip(a.tokens(texts), b.tokens(texts))]
     some = np.array([x is not None and y is not None for x, y in tokens], dtype=bool)
     n = np.zeros((4, len(texts)), np.int64)
     digests, links = np.full(len(texts), "", object), np.full(len(texts), b"", object)

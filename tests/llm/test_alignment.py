@@ -9,7 +9,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from brewlytics.llm.alignment import align_tokenizers, shared_ends
+from brewlytics.llm.alignment import Side, align_tokenizers, shared_ends
 from brewlytics.llm.tokens import tokenizer_path
 
 PATHS = [tokenizer_path(name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
@@ -96,5 +96,23 @@ def test_shared_ends_of_any_density(share):
     assert a[found].tolist() == both.tolist()
 
 
+def test_short_texts_need_one_lookup(monkeypatch):
+    """The ends of short texts are looked up together, instead of one after another by further division."""
+    ends, bounds, calls = np.arange(1, 20_001), np.arange(0, 20_001, 20), []
+    search = np.searchsorted
+    monkeypatch.setattr(np, "searchsorted", lambda *args: calls.append(1) or search(*args))
+    assert shared_ends(ends, ends, bounds, bounds).tolist() == list(range(20_000))
+    assert len(calls) == 1
+
+
+def test_texts_that_tokens_do_not_give_back_leave_their_neighbours_alone(monkeypatch):
+    """Made-up tokens of another text: in the second text they have as many bytes as the text, in the third more."""
+    side = Side(PATHS[1])
+    ids = side._encoder.ids
+    monkeypatch.setattr(side._encoder, "ids", lambda text: ids(text.replace("#", "+").replace("*", "++")))
+    found = side.tokens([b"one two", b"a # b", b"a * b", None, b"", b"three"])
+    assert [tokens is not None for tokens in found] == [True, False, False, False, False, True]
+
+
 def test_empty_table(spark):
     assert align_tokenizers(spark.createDataFrame([], "doc_id long, text string"), *PATHS).collect() == []
